@@ -1,0 +1,3 @@
+"""Placeholder, replaced below."""
+def all_oracles():
+    return {}
