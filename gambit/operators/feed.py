@@ -248,3 +248,84 @@ def enrich_feed(envelope: DataFrame, chunk_span: int = DEFAULT_CHUNK_SPAN) -> Da
     move, are dropped (see ``quarantine_bad_messages``).
     """
     return raw_data_from_attributed(attributed_messages(envelope, chunk_span))
+
+
+# DuckDB statement of the attribution, over a ``feed_messages`` view, used to
+# check the Spark job: each feed walked in seq order, header groups numbered by
+# a running count of headers, the ply counted within the group. ``raw_data``
+# keeps the message time (NULL stays NULL: processing time is not stated here).
+RAW_DATA_SQL = """
+WITH distinct_positions AS (
+  SELECT feed_id, seq, any_value(ts) AS ts, any_value(value) AS value
+  FROM feed_messages GROUP BY feed_id, seq
+),
+objects AS (
+  SELECT feed_id, seq, ts, value,
+         coalesce(json_valid(value) AND regexp_matches(value, '^[ \\t\\n\\r]*\\{'), false) AS is_object
+  FROM distinct_positions
+),
+classified AS (
+  SELECT *,
+    CASE WHEN NOT is_object THEN NULL
+         WHEN json_exists(value, '$.id') THEN 'header'
+         WHEN json_exists(value, '$.fen') AND json_exists(value, '$.lm') THEN 'move' END AS kind
+  FROM objects
+),
+typed AS (
+  SELECT feed_id, seq, ts, kind,
+    CASE WHEN json_type(value, '$.id') = 'VARCHAR' THEN json_extract_string(value, '$.id') END AS id,
+    CASE WHEN json_type(value, '$.players.white.user.name') = 'VARCHAR' THEN json_extract_string(value, '$.players.white.user.name') END AS white_name,
+    CASE WHEN json_type(value, '$.players.white.rating') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract_string(value, '$.players.white.rating') AS INTEGER) END AS white_rating,
+    CASE WHEN json_type(value, '$.players.black.user.name') = 'VARCHAR' THEN json_extract_string(value, '$.players.black.user.name') END AS black_name,
+    CASE WHEN json_type(value, '$.players.black.rating') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract_string(value, '$.players.black.rating') AS INTEGER) END AS black_rating,
+    CASE WHEN json_type(value, '$.status') = 'OBJECT' AND json_type(value, '$.status.name') = 'VARCHAR' THEN json_extract_string(value, '$.status.name') END AS status_name,
+    CASE WHEN json_type(value, '$.winner') = 'VARCHAR' THEN json_extract_string(value, '$.winner') END AS winner,
+    CASE WHEN json_type(value, '$.lm') = 'VARCHAR' THEN json_extract_string(value, '$.lm') END AS lm,
+    CASE WHEN json_type(value, '$.wc') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CAST(json_extract_string(value, '$.wc') AS DOUBLE) END AS wc,
+    CASE WHEN json_type(value, '$.bc') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CAST(json_extract_string(value, '$.bc') AS DOUBLE) END AS bc
+  FROM classified WHERE kind IS NOT NULL
+),
+grouped AS (
+  SELECT *, sum(CASE WHEN kind = 'header' THEN 1 ELSE 0 END)
+              OVER (PARTITION BY feed_id ORDER BY seq ROWS UNBOUNDED PRECEDING) AS grp
+  FROM typed
+),
+carried AS (
+  SELECT *,
+    first_value(id) OVER g AS ctx_id,
+    first_value(white_name) OVER g AS ctx_white_name, first_value(white_rating) OVER g AS ctx_white_rating,
+    first_value(black_name) OVER g AS ctx_black_name, first_value(black_rating) OVER g AS ctx_black_rating,
+    sum(CASE WHEN kind = 'move' THEN 1 ELSE 0 END) OVER (g ROWS UNBOUNDED PRECEDING) AS k
+  FROM grouped
+  WINDOW g AS (PARTITION BY feed_id, grp ORDER BY seq)
+),
+raw_data AS (
+  SELECT feed_id, seq, ts AS timestamp,
+    CASE WHEN kind = 'header' THEN id WHEN grp > 0 THEN ctx_id END AS game_id,
+    CASE WHEN kind = 'move' AND grp > 0 THEN
+      CASE WHEN (k % 2 = 1) THEN ctx_white_name ELSE ctx_black_name END END AS player,
+    CASE WHEN kind = 'move' AND grp > 0 THEN
+      CASE WHEN (k % 2 = 1) THEN ctx_white_rating ELSE ctx_black_rating END END AS rating,
+    CASE WHEN kind = 'move' THEN lm END AS last_move,
+    CASE WHEN kind = 'move' THEN
+      CASE WHEN ((k + CASE WHEN grp = 0 THEN 1 ELSE 0 END) % 2 = 1) THEN 'white' ELSE 'black' END END AS color,
+    wc, bc,
+    CASE WHEN kind = 'header' THEN status_name END AS status,
+    CASE WHEN kind = 'header' THEN winner END AS winner
+  FROM carried
+)
+"""
+
+CLASSIFY_MESSAGES_SQL = RAW_DATA_SQL + "SELECT feed_id, seq, kind FROM classified WHERE kind IS NOT NULL"
+
+MOVE_ROWS_SQL = RAW_DATA_SQL + """
+SELECT feed_id, seq, game_id, player, rating, last_move, color, wc, bc FROM raw_data WHERE color IS NOT NULL
+"""
+
+HEADER_ROWS_SQL = RAW_DATA_SQL + """
+SELECT feed_id, seq, game_id, wc, bc, status, winner FROM raw_data WHERE color IS NULL
+"""
+
+DISTINCT_FEED_MESSAGES_SQL = """
+SELECT feed_id, seq, any_value(ts) AS ts, any_value(value) AS value FROM feed_messages GROUP BY feed_id, seq
+"""

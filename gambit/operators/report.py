@@ -227,3 +227,142 @@ def fill_placeholders(summary: DataFrame) -> DataFrame:
 
 def normalized_winners(game_stats: DataFrame) -> DataFrame:
     return game_stats.select("row_no", normalize_winner(F.col("winner")).alias("winner_norm"))
+
+
+# DuckDB statements of the report operators, over views ``report_history``,
+# ``report_game_stats`` and ``search_terms``. Unicode white space is the
+# White_Space property: ASCII controls \t to \r, U+0085 and the Z categories.
+def _strip_sql(x: str) -> str:
+    return f"regexp_replace({x}, '^[\\t\\n\\x0B\\f\\r\\x{{85}}\\p{{Z}}]+|[\\t\\n\\x0B\\f\\r\\x{{85}}\\p{{Z}}]+$', '', 'g')"
+
+
+def _clock_sql(x: str) -> str:
+    t = _strip_sql(x)
+    return (
+        f"CASE WHEN regexp_full_match({t}, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?') "
+        f"AND isfinite(TRY_CAST({t} AS DOUBLE)) THEN TRY_CAST({t} AS DOUBLE) END"
+    )
+
+
+def _side_sql(x: str) -> str:
+    s = f"lower({_strip_sql(x)})"
+    return f"CASE WHEN starts_with({s}, 'w') THEN 'white' WHEN starts_with({s}, 'b') THEN 'black' END"
+
+
+def _winner_sql(x: str) -> str:
+    s = f"lower({_strip_sql(x)})"
+    return (
+        f"CASE WHEN {x} IS NULL THEN '' WHEN {s} IN ('white', 'blanc') THEN 'white' "
+        f"WHEN {s} IN ('black', 'noir') THEN 'black' "
+        f"WHEN {s} IN ('draw', 'nulle', 'null', 'remis', 'remise', 'tie') THEN 'draw' ELSE {s} END"
+    )
+
+
+def _duration_sql(d: str) -> str:
+    return (
+        f"CASE WHEN {d} IS NOT NULL THEN printf('%02d:%02d', CAST(round_even({d}, 0) AS BIGINT) // 60, "
+        f"CAST(round_even({d}, 0) AS BIGINT) % 60) END"
+    )
+
+
+COERCE_CLOCKS_SQL = f"SELECT row_no, {_clock_sql('wc')} AS wc, {_clock_sql('bc')} AS bc FROM report_history"
+
+NORMALIZE_WINNER_SQL = f"SELECT row_no, {_winner_sql('winner')} AS winner_norm FROM report_game_stats"
+
+SEATING_ROWS_SQL = """
+SELECT row_no, game_id, color, player FROM report_history
+WHERE game_id IS NOT NULL AND color IS NOT NULL AND player IS NOT NULL
+"""
+
+ROW_ORDER_SQL = """
+SELECT row_no, game_id,
+       CASE WHEN game_id IS NOT NULL THEN row_number() OVER (PARTITION BY game_id ORDER BY row_no) - 1 END AS row_order
+FROM report_history
+"""
+
+_SEATS_SQL = f"""
+seat_counts AS (
+  SELECT game_id, side, player, count(*) AS n FROM (
+    SELECT game_id, player, {_side_sql('color')} AS side FROM report_history
+    WHERE game_id IS NOT NULL AND color IS NOT NULL AND player IS NOT NULL
+  ) WHERE side IS NOT NULL GROUP BY ALL
+),
+modal AS (SELECT game_id, side, arg_min(player, (-n, player)) AS player FROM seat_counts GROUP BY game_id, side),
+seats AS (
+  SELECT game_id, max(player) FILTER (WHERE side = 'white') AS white_player,
+         max(player) FILTER (WHERE side = 'black') AS black_player
+  FROM modal GROUP BY game_id
+)"""
+
+_CLOCKS_SQL = f"""
+clocks AS (SELECT row_no, game_id, {_clock_sql('wc')} AS wc, {_clock_sql('bc')} AS bc FROM report_history),
+ends AS (
+  SELECT game_id,
+         arg_min({{'wc': wc, 'bc': bc}}, row_no) FILTER (WHERE wc IS NOT NULL AND bc IS NOT NULL) AS f,
+         arg_max({{'wc': wc, 'bc': bc}}, row_no) FILTER (WHERE wc IS NOT NULL AND bc IS NOT NULL) AS l
+  FROM clocks GROUP BY game_id
+),
+durations AS (
+  SELECT game_id,
+         CASE WHEN game_id IS NULL OR f IS NULL THEN NULL
+              WHEN f.wc + f.bc - l.wc - l.bc < 0 THEN 0.0 ELSE f.wc + f.bc - l.wc - l.bc END AS duration_sec
+  FROM ends
+)"""
+
+MODAL_PLAYER_SQL = f"WITH {_SEATS_SQL} SELECT game_id, side, player FROM modal"
+
+PIVOT_SEATS_SQL = f"WITH {_SEATS_SQL} SELECT game_id, white_player, black_player FROM seats"
+
+GAME_DURATIONS_SQL = f"""WITH {_CLOCKS_SQL}
+SELECT game_id, duration_sec, {_duration_sql('duration_sec')} AS duration FROM durations"""
+
+CLOCK_ENDPOINTS_SQL = f"""WITH {_CLOCKS_SQL}
+SELECT game_id, f.wc AS start_wc, f.bc AS start_bc, l.wc AS end_wc, l.bc AS end_bc
+FROM ends WHERE game_id IS NOT NULL AND f IS NOT NULL"""
+
+CLOCK_DURATION_SQL = f"""WITH {_CLOCKS_SQL}
+SELECT game_id, duration_sec FROM durations WHERE game_id IS NOT NULL AND duration_sec IS NOT NULL"""
+
+GAME_CLOCK_TIMELINE_SQL = f"""WITH {_CLOCKS_SQL}, ordered AS (
+  SELECT game_id, row_number() OVER (PARTITION BY game_id ORDER BY row_no) - 1 AS row_order, wc, bc
+  FROM clocks WHERE game_id IS NOT NULL
+)
+SELECT game_id, row_order, wc, bc FROM ordered WHERE wc IS NOT NULL AND bc IS NOT NULL
+ORDER BY game_id, row_order"""
+
+JOIN_GAME_STATS_SQL = f"""WITH {_SEATS_SQL}
+SELECT s.game_id, white_player, black_player, g.total_moves, g.status, g.winner
+FROM seats s LEFT JOIN report_game_stats g USING (game_id)"""
+
+JOIN_DURATION_SQL = f"""WITH {_SEATS_SQL}, {_CLOCKS_SQL}
+SELECT s.game_id, white_player, black_player, g.total_moves, g.status, g.winner,
+       {_duration_sql('d.duration_sec')} AS duration
+FROM seats s LEFT JOIN report_game_stats g USING (game_id) LEFT JOIN durations d USING (game_id)"""
+
+BUILD_GAME_SUMMARY_SQL = f"""WITH {_SEATS_SQL}, {_CLOCKS_SQL}, joined AS (
+  SELECT s.game_id, white_player, black_player, g.total_moves, g.status, g.winner,
+         {_winner_sql('g.winner')} AS w, d.duration_sec
+  FROM seats s LEFT JOIN report_game_stats g USING (game_id) LEFT JOIN durations d USING (game_id)
+)
+SELECT game_id, white_player, black_player, total_moves, status,
+  CASE WHEN w = 'white' AND white_player IS NOT NULL THEN '⚪ ' || white_player
+       WHEN w = 'black' AND black_player IS NOT NULL THEN '⚫ ' || black_player
+       WHEN w = 'draw' THEN '½–½' ELSE '—' END AS winner_pretty,
+  {_duration_sql('duration_sec')} AS duration
+FROM joined ORDER BY game_id"""
+
+FILL_PLACEHOLDERS_SQL = f"""SELECT game_id, coalesce(white_player, '—') AS white_player,
+  coalesce(black_player, '—') AS black_player, coalesce(CAST(total_moves AS VARCHAR), '—') AS total_moves,
+  coalesce(status, '—') AS status, coalesce(winner_pretty, '—') AS winner_pretty,
+  coalesce(duration, '—') AS duration
+FROM ({BUILD_GAME_SUMMARY_SQL}) ORDER BY game_id"""
+
+FIND_GAME_SQL = f"""WITH {_SEATS_SQL},
+ids AS (SELECT DISTINCT game_id, lower(game_id) AS lid FROM seats),
+terms AS (
+  SELECT term_id, lower({_strip_sql('term')}) AS t FROM search_terms WHERE term IS NOT NULL AND term <> ''
+),
+exact AS (SELECT term_id, min(game_id) AS game_id FROM terms JOIN ids ON lid = t GROUP BY term_id),
+prefixed AS (SELECT term_id, min(game_id) AS game_id FROM terms JOIN ids ON starts_with(lid, t) GROUP BY term_id)
+SELECT term_id, coalesce(e.game_id, p.game_id) AS game_id
+FROM prefixed p LEFT JOIN exact e USING (term_id)"""

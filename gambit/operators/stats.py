@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gambit.operators.feed import RAW_DATA_SQL
+
 ORDER = ["feed_id", "seq"]
 
 
@@ -144,3 +146,60 @@ def player_wins(raw: DataFrame) -> DataFrame:
     return sides.groupBy(F.col("s.player").alias("player")).agg(
         F.count_if(F.coalesce(F.col("s.won"), F.lit(False))).alias("wins")
     )
+
+
+# DuckDB statements of the statistics over the attribution's ``raw_data``.
+
+PLAYER_STATS_SQL = RAW_DATA_SQL + """
+SELECT player, count(DISTINCT game_id) AS num_games, count(last_move) AS total_moves,
+       avg(wc) AS avg_wc, avg(bc) AS avg_bc, count(*) FILTER (WHERE winner = player) AS wins
+FROM raw_data WHERE player IS NOT NULL GROUP BY player
+"""
+
+GAME_STATS_SQL = RAW_DATA_SQL + """
+SELECT game_id, count(last_move) AS total_moves,
+       arg_max(status, (feed_id, seq)) FILTER (WHERE status IS NOT NULL) AS status,
+       arg_max(winner, (feed_id, seq)) FILTER (WHERE winner IS NOT NULL) AS winner
+FROM raw_data WHERE game_id IS NOT NULL GROUP BY game_id
+"""
+
+GAMES_BY_FINAL_STATUS_SQL = RAW_DATA_SQL + """
+, outcome AS (
+  SELECT game_id, arg_max(status, (feed_id, seq)) FILTER (WHERE status IS NOT NULL) AS status
+  FROM raw_data WHERE game_id IS NOT NULL GROUP BY game_id
+)
+SELECT status, count(*) AS nb_games FROM outcome GROUP BY status
+"""
+
+PLAYER_WINS_SQL = RAW_DATA_SQL + """
+, seat_counts AS (
+  SELECT game_id, color, player, count(*) AS n FROM raw_data
+  WHERE game_id IS NOT NULL AND color IS NOT NULL AND player IS NOT NULL GROUP BY ALL
+),
+seats AS (
+  SELECT game_id, color, arg_min(player, (-n, player)) AS player FROM seat_counts GROUP BY game_id, color
+),
+outcome AS (
+  SELECT game_id, arg_max(winner, (feed_id, seq)) FILTER (WHERE winner IS NOT NULL) AS winner
+  FROM raw_data WHERE game_id IS NOT NULL GROUP BY game_id
+)
+SELECT s.player, count(*) FILTER (WHERE o.winner IS NOT NULL AND o.winner = s.color) AS wins
+FROM seats s LEFT JOIN outcome o USING (game_id) GROUP BY s.player
+"""
+
+DUPLICATE_CAPTURES_SQL = RAW_DATA_SQL + """
+SELECT game_id, count(DISTINCT feed_id) AS n_feeds, list_sort(list(DISTINCT feed_id)) AS feed_ids,
+       count(last_move) AS n_moves
+FROM raw_data WHERE game_id IS NOT NULL GROUP BY game_id HAVING count(DISTINCT feed_id) >= 2
+"""
+
+GAME_MOVE_TEXT_SQL = RAW_DATA_SQL + """
+SELECT game_id,
+       arg_max(status, (feed_id, seq)) FILTER (WHERE status IS NOT NULL) AS status,
+       arg_max(winner, (feed_id, seq)) FILTER (WHERE winner IS NOT NULL) AS winner,
+       coalesce(string_agg(last_move, ' ' ORDER BY feed_id, seq), '') AS moves,
+       count(last_move) AS n_moves
+FROM raw_data WHERE game_id IS NOT NULL GROUP BY game_id
+"""
+
+DISTINCT_GAMES_SQL = RAW_DATA_SQL + "SELECT DISTINCT game_id FROM raw_data"
