@@ -49,7 +49,8 @@ ARCHIVE_ENTRY_SCHEMA = (
 )
 
 
-_NO_ENTRIES = F.array().cast("array<struct<feed_id: bigint, seq: bigint, value: string>>")
+def _no_entries():
+    return F.array().cast("array<struct<feed_id: bigint, seq: bigint, value: string>>")
 
 
 def merge_into_archive(spark: SparkSession, keyed: DataFrame, root: str, batch_id: int,
@@ -70,7 +71,7 @@ def merge_into_archive(spark: SparkSession, keyed: DataFrame, root: str, batch_i
     merged = previous.join(incoming, ["bucket", "game_id"], "full_outer").select(
         "bucket", "game_id",
         F.array_sort(
-            F.array_distinct(F.concat(F.coalesce("entries", _NO_ENTRIES), F.coalesce("new", _NO_ENTRIES)))
+            F.array_distinct(F.concat(F.coalesce("entries", _no_entries()), F.coalesce("new", _no_entries())))
         ).alias("entries"),
     )
     append_batch(merged.repartition("bucket"), f"{root}/per_game", batch_id)
