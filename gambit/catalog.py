@@ -26,6 +26,7 @@ from gambit.session import new_run_folder
 from gambit.sources import exports as XS
 from gambit.sources import tables as T
 from gambit.sources.captures import ingest_landed_captures as _ingest
+from gambit.sources.topic import topic_records
 
 
 # ---------------------------------------------------------------- inputs
@@ -397,3 +398,10 @@ def batch_status_report(spark: SparkSession, folder: str) -> DataFrame:
         new_run_folder(spark, "exports"), show=False,
     )
     return out["games_by_status"]
+
+
+# ---------------------------------------------------------------- topics
+
+def publish_feed_to_topic(spark: SparkSession, folder: str) -> DataFrame:
+    """The records a publish sends: each distinct message keyed by its feed."""
+    return topic_records(FD.distinct_messages(feed(spark, folder)))

@@ -80,27 +80,62 @@ def message_kind(v: Column, obj: Column) -> Column:
     )
 
 
-def decoded_columns(value: Column, v: Column) -> dict[str, Column]:
-    """Typed columns of one message, keyed by output name.
-
-    ``v`` is ``parse(value)``, computed once in an earlier projection. ``is_object``
-    and ``kind`` classify the message; the rest follow the message paths the
-    pipeline reads. ``status_name`` is NULL unless ``status`` is an object.
+# Message paths read by the pipeline, by output name, with the JSON type each
+# must have: string, integer (rating) or number (clock).
+FIELDS = {
+    "id": ("$.id", "string"),
+    "white_name": ("$.players.white.user.name", "string"),
+    "white_rating": ("$.players.white.rating", "integer"),
+    "black_name": ("$.players.black.user.name", "string"),
+    "black_rating": ("$.players.black.rating", "integer"),
+    "status": ("$.status", "object"),
+    "status_name": ("$.status.name", "string"),
+    "winner": ("$.winner", "string"),
+    "fen": ("$.fen", "string"),
+    "lm": ("$.lm", "string"),
+    "wc": ("$.wc", "number"),
+    "bc": ("$.bc", "number"),
+    "game_id": ("$.game_id", "string"),
+}
+
+
+def field_columns(v: Column) -> dict[str, Column]:
+    """Sub-values of every read path as VARIANTs (``_x_<name>``), to be typed by
+    ``typed_columns`` in a later projection so that each lookup runs once."""
+    return {f"_x_{name}": field(v, path) for name, (path, _) in FIELDS.items()}
+
+
+def _typed(x: Column, kind: str) -> Column:
+    k = _kind_of(x)
+    if kind == "string":
+        return F.when(k == "STRING", F.try_variant_get(x, "$", "string"))
+    if kind == "integer":
+        return F.when(k == "BIGINT", F.try_variant_get(x, "$", "int"))
+    if kind == "number":
+        return F.when(
+            k.isin("BIGINT", "DOUBLE", "FLOAT") | k.startswith("DECIMAL"), F.try_variant_get(x, "$", "double")
+        )
+    raise ValueError(kind)
+
+
+def typed_columns(value: Column, v: Column) -> dict[str, Column]:
+    """Typed columns of one message, keyed by output name, over the columns of
+    ``field_columns`` and ``v = parse(value)``.
+
+    ``is_object`` and ``kind`` classify the message; the rest follow ``FIELDS``.
+    ``status_name`` is NULL unless ``status`` is an object.
     """
     obj = is_object(value, v)
-    return {
-        "is_object": obj,
-        "kind": message_kind(v, obj),
-        "id": string_at(v, "$.id"),
-        "white_name": string_at(v, "$.players.white.user.name"),
-        "white_rating": int_at(v, "$.players.white.rating"),
-        "black_name": string_at(v, "$.players.black.user.name"),
-        "black_rating": int_at(v, "$.players.black.rating"),
-        "status_name": F.when(is_object_at(v, "$.status"), string_at(v, "$.status.name")),
-        "winner": string_at(v, "$.winner"),
-        "fen": string_at(v, "$.fen"),
-        "lm": string_at(v, "$.lm"),
-        "wc": number_at(v, "$.wc"),
-        "bc": number_at(v, "$.bc"),
-        "game_id": string_at(v, "$.game_id"),
-    }
+    x = {name: F.col(f"_x_{name}") for name in FIELDS}
+    kind = (
+        F.when(~obj, F.lit(None).cast("string"))
+        .when(x["id"].isNotNull(), F.lit(HEADER))
+        .when(x["fen"].isNotNull() & x["lm"].isNotNull(), F.lit(MOVE))
+    )
+    out = {"is_object": obj, "kind": kind}
+    for name, (_, t) in FIELDS.items():
+        if name == "status":
+            continue
+        out[name] = _typed(x[name], t)
+    out["status_name"] = F.when(_kind_of(x["status"]).startswith("OBJECT"), out["status_name"])
+    return out

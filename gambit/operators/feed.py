@@ -42,6 +42,20 @@ def distinct_messages(envelope: DataFrame) -> DataFrame:
     return envelope.dropDuplicates(["feed_id", "seq"])
 
 
+def spread_small_input(envelope: DataFrame) -> DataFrame:
+    """Spread an input that arrives in fewer splits than the session has cores.
+
+    JSON decoding is the costly per-row step and runs before the first
+    shuffle; a small table stored as one or two Parquet row groups would decode
+    on one or two cores. Large inputs (many splits) are left as they are.
+    """
+    spark = envelope.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if envelope.rdd.getNumPartitions() < cores:
+        return envelope.repartition(cores)
+    return envelope
+
+
 def decode_messages(envelope: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Envelope rows with typed message columns (see ``functions.messages``).
 
@@ -49,9 +63,11 @@ def decode_messages(envelope: DataFrame, keep: list[str] | None = None) -> DataF
     is per row; it needs no shuffle.
     """
     keep = list(envelope.columns) if keep is None else keep
-    parsed = envelope.select(*keep, *([] if "value" in keep else ["value"]), M.parse(F.col("value")).alias("_v"))
-    cols = M.decoded_columns(F.col("value"), F.col("_v"))
-    return parsed.select(*keep, *[cols[c].alias(c) for c in _DECODED])
+    with_value = keep + ([] if "value" in keep else ["value"])
+    parsed = envelope.select(*with_value, M.parse(F.col("value")).alias("_v"))
+    fields = parsed.select(*with_value, "_v", *[c.alias(n) for n, c in M.field_columns(F.col("_v")).items()])
+    cols = M.typed_columns(F.col("value"), F.col("_v"))
+    return fields.select(*keep, *[cols[c].alias(c) for c in _DECODED])
 
 
 def classify_messages(envelope: DataFrame) -> DataFrame:
@@ -110,9 +126,7 @@ def attribute_with_state(
     enters the span scan as one extra span ordered before all others.
     """
     carried = ["feed_id", "seq", "ts"] + (["value"] if "value" in extra else [])
-    msgs = decode_messages(envelope.select("feed_id", "seq", "ts", "value"), carried)
-    if not keep_all:
-        msgs = msgs.where(F.col("kind").isNotNull())
+    msgs = decode_messages(spread_small_input(envelope.select("feed_id", "seq", "ts", "value")), carried)
     drop = [c for c in ("is_object", "fen", "game_id") if c not in extra]
     msgs = msgs.drop(*drop).withColumn("chunk", F.floor(F.col("seq") / F.lit(chunk_span)).cast("long"))
     # One shuffle: spans are the unit of parallelism; duplicate positions share a
@@ -123,6 +137,10 @@ def attribute_with_state(
             F.col("last_seq").isNull() | (F.col("seq") > F.col("last_seq"))
         ).drop("last_seq")
     msgs = msgs.repartition("feed_id", "chunk").dropDuplicates(["feed_id", "chunk", "seq"])
+    if not keep_all:
+        # After the exchange, so the filter is not pushed into the decoding
+        # projection, where it would parse every message again.
+        msgs = msgs.where(F.col("kind").isNotNull())
 
     is_header = F.col("kind") == M.HEADER
     is_move = (F.col("kind") == M.MOVE).cast("long")
@@ -142,6 +160,11 @@ def attribute_with_state(
             ignorenulls=True,
         ).over(in_span).alias("span_header"),
     )
+    # The spans feed two branches (their summaries, and the rows they seed).
+    # Cutting the lineage here stores the decoded, partitioned rows once, so
+    # neither branch parses or shuffles the messages again, and a lost
+    # executor recomputes from the stored rows.
+    local = local.checkpoint(eager=True)
 
     # Per span: its move count and latest header. A few bytes per span.
     spans = local.groupBy("feed_id", "chunk").agg(
