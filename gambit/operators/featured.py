@@ -13,19 +13,21 @@ def featured_game(snapshots: DataFrame) -> DataFrame:
 
     The featured channel is the first, in document order, whose value is an
     object with key ``gameId``; its id must be a non-empty string, else the
-    listing has none (later channels are not tried). Key order comes from
-    ``json_object_keys``, which keeps document order.
+    listing has none (later channels are not tried). The listing is read once
+    into a map of channel to VARIANT, whose entries keep document order.
     """
-    channels = F.from_json(F.col("value"), "map<string,string>")
-    keys = F.json_object_keys(F.col("value"))
-
-    def names_game(k):
-        text = channels[k]
-        v = F.try_parse_json(text)
-        return M.is_object(text, v) & M.has_key(v, "gameId")
-
-    first = F.get(F.filter(keys, names_game), 0)
-    chosen = F.try_parse_json(channels[first])
-    game_id = M.string_at(chosen, "$.gameId")
-    picked = snapshots.select("snapshot_id", first.alias("channel"), game_id.alias("game_id"))
+    parsed = snapshots.select(
+        "snapshot_id", F.from_json(F.col("value"), "map<string,variant>").alias("_channels")
+    )
+
+    def names_game(entry):
+        v = entry["value"]
+        return F.schema_of_variant(v).startswith("OBJECT") & M.has_key(v, "gameId")
+
+    first = parsed.select("snapshot_id", F.get(F.filter(F.map_entries("_channels"), names_game), 0).alias("_c"))
+    picked = first.select(
+        "snapshot_id",
+        F.col("_c.key").alias("channel"),
+        M.string_at(F.col("_c.value"), "$.gameId").alias("game_id"),
+    )
     return picked.where(F.col("channel").isNotNull() & (F.col("game_id") != ""))

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gambit.functions import messages as M
+from gambit.session import checkpoint_root
 
 # Positions per span of a feed. A span is the unit one task scans in order; at a
 # few hundred bytes per message one span is a few hundred MB at most.
@@ -164,6 +165,7 @@ def attribute_with_state(
     # Cutting the lineage here stores the decoded, partitioned rows once, so
     # neither branch parses or shuffles the messages again, and a lost
     # executor recomputes from the stored rows.
+    checkpoint_root(local.sparkSession)
     local = local.checkpoint(eager=True)
 
     # Per span: its move count and latest header. A few bytes per span.
