@@ -126,8 +126,13 @@ def attribute_with_state(
     skipped. Returns the attributed rows and the state after them; the state
     enters the span scan as one extra span ordered before all others.
     """
-    carried = ["feed_id", "seq", "ts"] + (["value"] if "value" in extra else [])
+    carried = ["feed_id", "seq", "ts"] + (["value"] if ("value" in extra or "bad_value" in extra) else [])
     msgs = decode_messages(spread_small_input(envelope.select("feed_id", "seq", "ts", "value")), carried)
+    if "bad_value" in extra:
+        # The text of messages that are neither header nor move, for quarantine.
+        msgs = msgs.withColumn("bad_value", F.when(F.col("kind").isNull(), F.col("value")))
+        if "value" not in extra:
+            msgs = msgs.drop("value")
     drop = [c for c in ("is_object", "fen", "game_id") if c not in extra]
     msgs = msgs.drop(*drop).withColumn("chunk", F.floor(F.col("seq") / F.lit(chunk_span)).cast("long"))
     # One shuffle: spans are the unit of parallelism; duplicate positions share a

@@ -80,8 +80,15 @@ def refresh_with_stored_history(report_history: DataFrame, feed_rows: DataFrame,
 def enrich_feed_job(envelope: DataFrame, root: str, chunk_span: int = FD.DEFAULT_CHUNK_SPAN) -> dict[str, DataFrame]:
     """Attribute a message log into ``raw_data``, and keep the dropped messages,
     with their reason, in ``quarantine``; returns both plus drop counts."""
-    raw = write_table(FD.enrich_feed(envelope, chunk_span), f"{root}/raw_data")
-    quarantined = write_table(Q.quarantine_bad_messages(envelope), f"{root}/quarantine")
+    # One decode and one shuffle serve both outputs: every position is
+    # attributed, and the text is kept only for the messages that are dropped.
+    att = FD.attributed_messages(envelope, chunk_span, keep_all=True, extra=("is_object", "bad_value"))
+    raw = write_table(FD.raw_data_from_attributed(att.where(F.col("kind").isNotNull())), f"{root}/raw_data")
+    reason = F.when(~F.col("is_object"), F.lit(Q.MALFORMED)).otherwise(F.lit(Q.UNCLASSIFIED))
+    bad = att.where(F.col("kind").isNull()).select(
+        "feed_id", "seq", "ts", F.col("bad_value").alias("value"), reason.alias("reason")
+    )
+    quarantined = write_table(bad, f"{root}/quarantine")
     return {"raw_data": raw, "quarantine": quarantined, "dropped": Q.quarantine_counts(quarantined)}
 
 

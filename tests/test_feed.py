@@ -128,3 +128,17 @@ def test_attribution_plan_shuffles_messages_once(spark, small):
     # The message rows cross one exchange (by feed and span); the per-span
     # summaries cross a second, small one.
     assert plan.count("Exchange hashpartitioning(feed_id") <= 3
+
+
+def test_enrich_job_splits_rows_and_quarantine(spark, odd, scratch):
+    from gambit.operators import quality as Q
+    from gambit.plans import jobs as J
+
+    env = spark.read.parquet(f"{odd}/feed_messages.parquet")
+    out = J.enrich_feed_job(env, scratch, chunk_span=64)
+    key = lambda df: sorted(tuple(r) for r in df.select("feed_id", "seq").collect())
+    assert key(out["raw_data"]) == key(FD.enrich_feed(env))
+    got = sorted(tuple(r) for r in out["quarantine"].collect())
+    assert got == sorted(tuple(r) for r in Q.quarantine_bad_messages(env).collect())
+    n_positions = FD.distinct_messages(env).count()
+    assert out["raw_data"].count() + out["quarantine"].count() == n_positions
