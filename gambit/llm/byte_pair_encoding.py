@@ -19,7 +19,7 @@ from gambit.llm.text_batches import gather_ragged, text_slices
 #: other signs, and white space.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Text bytes encoded at once; their distinct words are the corpus of one replay.
-REPLAY_BYTES = 24 << 20
+REPLAY_BYTES = 16 << 20
 
 
 @functools.lru_cache(maxsize=2)
