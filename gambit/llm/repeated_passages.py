@@ -20,9 +20,9 @@ from gambit.llm.text_batches import mix
 #: so equal windows have equal anchors.
 ANCHOR = 24
 #: Window starts that are hashed at once.
-CHUNK = 1 << 20
+CHUNK = 1 << 19
 #: Text bytes that one task holds, about.
-GROUP_BYTES = 12 << 20
+GROUP_BYTES = 8 << 20
 #: Suffix blocks for each group of documents.
 BLOCKS_PER_GROUP = 8
 

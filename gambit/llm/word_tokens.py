@@ -10,8 +10,8 @@ import pyarrow as pa
 
 from gambit.llm.text_batches import gather_ragged, split_words
 
-#: Words that the tokenizer gets as one text.
-JOINED = 100
+#: Words that the tokenizer gets as one text, and texts that it gets at once.
+JOINED, TEXTS = 100, 200
 
 
 @functools.lru_cache(maxsize=2)
@@ -27,12 +27,14 @@ def _tokenizer(definition: str):
 def _encode_words(definition: str, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Ids of each word, one after the other, and their offsets."""
     ids, owners = [], []
-    texts = [words[k : k + JOINED] for k in range(0, len(words), JOINED)]
-    for k, encoded in enumerate(_tokenizer(definition).encode_batch([" ".join(t) for t in texts], add_special_tokens=False)):
-        starts = np.cumsum([0, *(len(w) + 1 for w in texts[k][:-1])])
-        begins = np.array([a for a, _ in encoded.offsets], np.int64)
-        ids.append(np.array(encoded.ids, np.uint32))
-        owners.append(np.searchsorted(starts, begins, side="right") - 1 + k * JOINED)
+    for first in range(0, len(words), JOINED * TEXTS):
+        texts = [words[k : k + JOINED] for k in range(first, min(first + JOINED * TEXTS, len(words)), JOINED)]
+        encodings = _tokenizer(definition).encode_batch([" ".join(t) for t in texts], add_special_tokens=False)
+        for k, encoded in enumerate(encodings):
+            starts = np.cumsum([0, *(len(w) + 1 for w in texts[k][:-1])])
+            begins = np.array([a for a, _ in encoded.offsets], np.int64)
+            ids.append(np.array(encoded.ids, np.uint32))
+            owners.append(np.searchsorted(starts, begins, side="right") - 1 + first + k * JOINED)
     counts = np.bincount(np.concatenate(owners), minlength=len(words)) if owners else np.zeros(0, np.int64)
     return np.concatenate([np.zeros(0, np.uint32), *ids]), np.concatenate([[0], np.cumsum(counts)]).astype(np.int64)
 
