@@ -67,8 +67,8 @@ def classify_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def decode_messages(spark: SparkSession, folder: str) -> DataFrame:
-    d = FD.decode_messages(FD.distinct_messages(feed(spark, folder)).select("feed_id", "seq", "value"), ["feed_id", "seq"])
-    return d.where(F.col("is_object")).select(
+    d = FD.decode_messages(feed(spark, folder).select("feed_id", "seq", "value"), ["feed_id", "seq"])
+    return FD.distinct_messages(d.where(F.col("is_object"))).select(
         "feed_id", "seq", "id", "white_name", "white_rating", "black_name", "black_rating",
         "status_name", "winner", "fen", "lm", "wc", "bc", "game_id",
     )
@@ -102,8 +102,10 @@ def _attributed(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def header_rows(spark: SparkSession, folder: str) -> DataFrame:
-    raw = raw_data(spark, folder)
-    return raw.where(F.col("color").isNull()).select("feed_id", "seq", "game_id", "wc", "bc", "status", "winner")
+    d = FD.decode_messages(feed(spark, folder).select("feed_id", "seq", "value"), ["feed_id", "seq"])
+    return FD.distinct_messages(d.where(F.col("kind") == M.HEADER)).select(
+        "feed_id", "seq", F.col("id").alias("game_id"), "wc", "bc", F.col("status_name").alias("status"), "winner"
+    )
 
 
 def move_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -132,7 +134,8 @@ def attribute_player(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stamp_ingest_time(spark: SparkSession, folder: str) -> DataFrame:
-    return raw_data(spark, folder).select("feed_id", "seq", "timestamp")
+    d = FD.decode_messages(feed(spark, folder), ["feed_id", "seq", "ts"]).where(F.col("kind").isNotNull())
+    return FD.distinct_messages(d).select("feed_id", "seq", F.coalesce("ts", F.localtimestamp()).alias("timestamp"))
 
 
 def encode_messages(spark: SparkSession, folder: str) -> DataFrame:
@@ -395,7 +398,7 @@ def avg_move_count(spark: SparkSession, folder: str) -> DataFrame:
 def batch_status_report(spark: SparkSession, folder: str) -> DataFrame:
     out = J.batch_status_report(
         T.read_table(spark, folder, T.GAME_EXPORTS), new_run_folder(spark, "batch_report"),
-        new_run_folder(spark, "exports"), show=False,
+        new_run_folder(spark, "exports"), show=True,
     )
     return out["games_by_status"]
 

@@ -9,7 +9,7 @@ that binary form, evaluated in the JVM.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 HEADER = "header"
@@ -20,8 +20,18 @@ _OBJECT_START = r"^[ \t\n\r]*\{"
 
 
 def parse(value: Column) -> Column:
-    """Parse JSON text into a VARIANT; NULL when the text is not valid JSON."""
-    return F.try_parse_json(value)
+    """Parse JSON text into a VARIANT; NULL when the text is not one valid JSON value.
+
+    The parser stops after the first value and ignores what follows. Inside an array, text
+    after the value breaks the array or gives it a second element.
+    """
+    values = F.try_parse_json(F.concat(F.lit("["), value, F.lit("]")))
+    return F.when(field(values, "$[1]").isNull(), field(values, "$[0]"))
+
+
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """Let objects repeat a key, as JSON does; the last value counts."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def is_object(value: Column, v: Column) -> Column:
@@ -50,36 +60,6 @@ def string_at(v: Column, path: str) -> Column:
     return F.when(_kind_of(x) == "STRING", F.try_variant_get(x, "$", "string"))
 
 
-def int_at(v: Column, path: str) -> Column:
-    """A JSON integer at ``path`` that fits an INT; NULL otherwise."""
-    x = field(v, path)
-    return F.when(_kind_of(x) == "BIGINT", F.try_variant_get(x, "$", "int"))
-
-
-def number_at(v: Column, path: str) -> Column:
-    """A JSON number (integer or decimal) at ``path`` as DOUBLE; NULL otherwise."""
-    x = field(v, path)
-    k = _kind_of(x)
-    return F.when(
-        k.isin("BIGINT", "DOUBLE", "FLOAT") | k.startswith("DECIMAL"),
-        F.try_variant_get(x, "$", "double"),
-    )
-
-
-def is_object_at(v: Column, path: str) -> Column:
-    return _kind_of(field(v, path)).startswith("OBJECT")
-
-
-def message_kind(v: Column, obj: Column) -> Column:
-    """``header`` for an object with key ``id``, ``move`` for one with both ``fen``
-    and ``lm``, NULL for everything else."""
-    return (
-        F.when(~obj, F.lit(None).cast("string"))
-        .when(has_key(v, "id"), F.lit(HEADER))
-        .when(has_key(v, "fen") & has_key(v, "lm"), F.lit(MOVE))
-    )
-
-
 # Message paths read by the pipeline, by output name, with the JSON type each
 # must have: string, integer (rating) or number (clock).
 FIELDS = {

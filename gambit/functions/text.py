@@ -68,11 +68,10 @@ def clamp_duration(start_wc: Column, start_bc: Column, end_wc: Column, end_bc: C
 
 def format_duration(seconds: Column) -> Column:
     """Seconds as ``MM:SS`` after rounding half to even; minutes may pass 99."""
-    s = F.bround(seconds, 0).cast("long")
-    return F.when(
-        seconds.isNotNull(),
-        F.format_string("%02d:%02d", F.floor(s / 60).cast("long"), F.pmod(s, F.lit(60))),
-    )
+    # Kept as doubles, which hold any finite clock; adding zero drops the sign of a negative zero.
+    s = F.bround(seconds.cast("double"), 0) + F.lit(0.0)
+    rest = F.pmod(s, F.lit(60.0))
+    return F.when(F.abs(seconds) < F.lit(float("inf")), F.format_string("%02.0f:%02.0f", (s - rest) / 60, rest))
 
 
 def count_tokens(c: Column) -> Column:

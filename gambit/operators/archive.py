@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 
 from gambit.functions import messages as M
 from gambit.operators.feed import DEFAULT_CHUNK_SPAN, attributed_messages, distinct_messages
+from gambit.sources.tables import read_stored
 
 DEFAULT_BUCKETS = 64
 
-ARCHIVE_COLUMNS = ["bucket", "game_id", "feed_id", "seq", "value"]
+ARCHIVE_SCHEMA = "game_id string, feed_id bigint, seq bigint, value string, bucket int"
 
 
 def _non_empty(c: Column) -> Column:
@@ -31,6 +32,7 @@ def archive_key_column(v: Column) -> Column:
 
 def keyed_messages(envelope: DataFrame) -> DataFrame:
     """feed_id, seq, game_id, value for every keyed message (moves have no key)."""
+    M.allow_repeated_keys(envelope.sparkSession)
     parsed = envelope.select("feed_id", "seq", "value", M.parse(F.col("value")).alias("_v"))
     keyed = parsed.select(
         "feed_id", "seq", "value",
@@ -41,9 +43,7 @@ def keyed_messages(envelope: DataFrame) -> DataFrame:
 
 def archive_key(envelope: DataFrame) -> DataFrame:
     """feed_id, seq and archive key of each distinct keyed message."""
-    return keyed_messages(distinct_messages(envelope.select("feed_id", "seq", "value"))).select(
-        "feed_id", "seq", "game_id"
-    )
+    return distinct_messages(keyed_messages(envelope).select("feed_id", "seq", "game_id"))
 
 
 def with_bucket(keyed: DataFrame, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
@@ -62,7 +62,8 @@ def append_to_archive(keyed: DataFrame, root: str, buckets: int = DEFAULT_BUCKET
     """
     (
         with_bucket(keyed, buckets)
-        .repartition("bucket")
+        # Rebalancing splits a large bucket over several writers.
+        .hint("rebalance", F.col("bucket"))
         .write.mode("append")
         .partitionBy("bucket")
         .parquet(root)
@@ -71,7 +72,7 @@ def append_to_archive(keyed: DataFrame, root: str, buckets: int = DEFAULT_BUCKET
 
 def read_archive(spark, root: str, game_ids: list[str] | None = None, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """The archive table; a lookup of given games reads only their buckets."""
-    df = spark.read.parquet(root)
+    df = read_stored(spark, root, ARCHIVE_SCHEMA)
     if game_ids:
         wanted = [F.pmod(F.xxhash64(F.lit(g)), F.lit(buckets)) for g in game_ids]
         df = df.where(F.col("bucket").isin(*wanted) & F.col("game_id").isin(*game_ids))
@@ -83,12 +84,10 @@ def archive_games(keyed: DataFrame) -> DataFrame:
 
     Copies of one position count once; equal texts at other positions are kept.
     """
-    distinct = keyed.dropDuplicates(["game_id", "feed_id", "seq"])
-    return distinct.groupBy("game_id").agg(
-        F.transform(
-            F.array_sort(F.collect_list(F.struct("feed_id", "seq", "value"))), lambda r: r["value"]
-        ).alias("records"),
-        F.count(F.lit(1)).alias("n_records"),
+    # Copies of a position have equal texts, so they meet in the set of a game.
+    games = keyed.groupBy("game_id").agg(F.sort_array(F.collect_set(F.struct("feed_id", "seq", "value"))).alias("records"))
+    return games.select(
+        "game_id", F.transform("records", lambda r: r["value"]).alias("records"), F.size("records").cast("long").alias("n_records")
     )
 
 

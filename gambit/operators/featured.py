@@ -16,9 +16,9 @@ def featured_game(snapshots: DataFrame) -> DataFrame:
     listing has none (later channels are not tried). The listing is read once
     into a map of channel to VARIANT, whose entries keep document order.
     """
-    parsed = snapshots.select(
-        "snapshot_id", F.from_json(F.col("value"), "map<string,variant>").alias("_channels")
-    )
+    M.allow_repeated_keys(snapshots.sparkSession)
+    listings = snapshots.where(M.is_object(F.col("value"), M.parse(F.col("value"))))
+    parsed = listings.select("snapshot_id", F.from_json(F.col("value"), "map<string,variant>").alias("_channels"))
 
     def names_game(entry):
         v = entry["value"]

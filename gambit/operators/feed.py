@@ -11,8 +11,9 @@ is not carried with one window over the whole feed, which would put the feed in
 one task. Feeds are cut into spans of ``chunk_span`` positions; each span is
 scanned on its own, a small per-span summary (its last header and its move
 count) is carried across the spans of a feed, and the result seeds every span.
-This is a two-level prefix scan: the big data is shuffled once, by
-``(feed_id, chunk)``, and only one summary row per span crosses spans.
+This is a two-level prefix scan: the messages are shuffled once, by
+``(feed_id, chunk)``, one summary row per span crosses spans, and only rows
+without a header earlier in their span are joined with it.
 """
 
 from __future__ import annotations
@@ -43,20 +44,6 @@ def distinct_messages(envelope: DataFrame) -> DataFrame:
     return envelope.dropDuplicates(["feed_id", "seq"])
 
 
-def spread_small_input(envelope: DataFrame) -> DataFrame:
-    """Spread an input that arrives in fewer splits than the session has cores.
-
-    JSON decoding is the costly per-row step and runs before the first
-    shuffle; a small table stored as one or two Parquet row groups would decode
-    on one or two cores. Large inputs (many splits) are left as they are.
-    """
-    spark = envelope.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if envelope.rdd.getNumPartitions() < cores:
-        return envelope.repartition(cores)
-    return envelope
-
-
 def decode_messages(envelope: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Envelope rows with typed message columns (see ``functions.messages``).
 
@@ -64,6 +51,7 @@ def decode_messages(envelope: DataFrame, keep: list[str] | None = None) -> DataF
     is per row; it needs no shuffle.
     """
     keep = list(envelope.columns) if keep is None else keep
+    M.allow_repeated_keys(envelope.sparkSession)
     with_value = keep + ([] if "value" in keep else ["value"])
     parsed = envelope.select(*with_value, M.parse(F.col("value")).alias("_v"))
     fields = parsed.select(*with_value, "_v", *[c.alias(n) for n, c in M.field_columns(F.col("_v")).items()])
@@ -73,8 +61,8 @@ def decode_messages(envelope: DataFrame, keep: list[str] | None = None) -> DataF
 
 def classify_messages(envelope: DataFrame) -> DataFrame:
     """feed_id, seq, kind for every distinct header or move message."""
-    d = decode_messages(distinct_messages(envelope).select("feed_id", "seq", "value"), ["feed_id", "seq"])
-    return d.where(F.col("kind").isNotNull()).select("feed_id", "seq", "kind")
+    d = decode_messages(envelope.select("feed_id", "seq", "value"), ["feed_id", "seq"])
+    return distinct_messages(d.where(F.col("kind").isNotNull()).select("feed_id", "seq", "kind"))
 
 
 def _context_struct() -> Column:
@@ -127,7 +115,7 @@ def attribute_with_state(
     enters the span scan as one extra span ordered before all others.
     """
     carried = ["feed_id", "seq", "ts"] + (["value"] if ("value" in extra or "bad_value" in extra) else [])
-    msgs = decode_messages(spread_small_input(envelope.select("feed_id", "seq", "ts", "value")), carried)
+    msgs = decode_messages(envelope.select("feed_id", "seq", "ts", "value"), carried)
     if "bad_value" in extra:
         # The text of messages that are neither header nor move, for quarantine.
         msgs = msgs.withColumn("bad_value", F.when(F.col("kind").isNull(), F.col("value")))
@@ -229,23 +217,25 @@ def attribute_with_state(
         (F.col("total") - F.coalesce(F.col("h.at"), F.lit(0))).cast("long").alias("moves"),
     )
 
-    joined = local.join(seeds, ["feed_id", "chunk"], "left")
-    feed_moves = F.col("moves_before") + F.col("span_moves")
-    header = F.when(
-        F.col("span_header").isNotNull(),
-        F.struct(
-            F.col("span_header.ctx").alias("ctx"),
-            (F.col("moves_before") + F.col("span_header.at")).alias("at"),
-        ),
-    ).otherwise(F.col("seed_header"))
+    # A row with a header earlier in its own span needs nothing from other spans. Only the
+    # others, such as the head of each span of a long feed, are joined with their seeds.
     # Ply of a move: 1 for the first move after a header; before any header the
     # count is shifted by one so that the first move is Black's.
-    ply = F.when(header.isNotNull(), feed_moves - header["at"]).otherwise(feed_moves + 1)
+    within = local.where("span_header IS NOT NULL").select(
+        *local.columns, F.col("span_header.ctx").alias("ctx"),
+        (F.col("span_moves") - F.col("span_header.at")).alias("ply"),
+    )
+    feed_moves = F.col("moves_before") + F.col("span_moves")
+    seeded = local.where("span_header IS NULL").join(seeds, ["feed_id", "chunk"], "left").select(
+        *local.columns, F.col("seed_header.ctx").alias("ctx"),
+        F.when(F.col("seed_header").isNotNull(), feed_moves - F.col("seed_header.at")).otherwise(feed_moves + 1).alias("ply"),
+    )
+    ply = F.col("ply")
     color = F.when(F.col("kind") == M.MOVE, F.when(ply % 2 == 1, F.lit("white")).otherwise(F.lit("black")))
-    rows = joined.select(
+    rows = within.union(seeded).select(
         "feed_id", "seq", "ts", "kind", "id", "white_name", "white_rating", "black_name",
         "black_rating", "status_name", "winner", "lm", "wc", "bc", *extra,
-        header["ctx"].alias("ctx"), color.alias("color"),
+        "ctx", color.alias("color"),
     )
     return rows, new_state
 

@@ -18,9 +18,9 @@ def quarantine_bad_messages(envelope: DataFrame) -> DataFrame:
     ``malformed``: the value is not a JSON object (cut lines, other JSON types,
     empty text); ``unclassified``: an object that is neither header nor move.
     """
-    d = decode_messages(distinct_messages(envelope.select("feed_id", "seq", "ts", "value")), ["feed_id", "seq", "ts", "value"])
+    d = decode_messages(envelope.select("feed_id", "seq", "ts", "value"), ["feed_id", "seq", "ts", "value"])
     reason = F.when(~F.col("is_object"), F.lit(MALFORMED)).otherwise(F.lit(UNCLASSIFIED))
-    return d.where(F.col("kind").isNull()).select("feed_id", "seq", "ts", "value", reason.alias("reason"))
+    return distinct_messages(d.where(F.col("kind").isNull())).select("feed_id", "seq", "ts", "value", reason.alias("reason"))
 
 
 def quarantine_counts(quarantined: DataFrame) -> DataFrame:

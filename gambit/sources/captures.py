@@ -33,7 +33,7 @@ def ingest_landed_captures(captures: DataFrame) -> DataFrame:
         F.size(F.split(F.col("body"), "\n")).alias("n_segments"),
     )
     text = F.when(
-        F.col("pos") < F.col("n_segments") - 1, F.regexp_replace("segment", "\r$", "")
+        F.col("pos") < F.col("n_segments") - 1, F.regexp_replace("segment", r"\r\z", "")
     ).otherwise(F.col("segment"))
     return lines.select(
         "feed_id", (F.col("pos") + 1).cast("long").alias("seq"), "ts", text.alias("value")

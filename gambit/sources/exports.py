@@ -4,12 +4,23 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 
 def scan_json_inferred(spark: SparkSession, path: str) -> DataFrame:
-    """Read NDJSON files with a schema inferred over every line."""
-    return spark.read.option("samplingRatio", 1.0).json(path)
+    """Read NDJSON files with a schema inferred over every line; only a line feed ends a line."""
+    return spark.read.option("samplingRatio", 1.0).option("lineSep", "\n").json(path)
+
+
+def _status_as_text(schema: StructType) -> StructType:
+    """The schema with the record's status as text, so that an object keeps its text as written."""
+    fields = []
+    for f in schema:
+        if f.name == "record" and isinstance(f.dataType, StructType):
+            inner = [StructField(x.name, StringType() if x.name == "status" else x.dataType) for x in f.dataType]
+            f = StructField(f.name, StructType(inner))
+        fields.append(f)
+    return StructType(fields)
 
 
 def land_export_lines(exports: DataFrame, folder: str) -> None:
@@ -30,7 +41,8 @@ def read_landed_exports(spark: SparkSession, folder: str) -> DataFrame:
 
     A line that is not valid JSON keeps its id with a NULL record.
     """
-    df = scan_json_inferred(spark, folder)
+    schema = _status_as_text(scan_json_inferred(spark, folder).schema)
+    df = spark.read.schema(schema).option("lineSep", "\n").json(folder)
     cols = df.columns
     export_id = F.col("export_id") if "export_id" in cols else F.lit(None).cast("long")
     if "_corrupt_record" in cols:

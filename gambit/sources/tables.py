@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 FEED_MESSAGES = "feed_messages"
 LANDED_CAPTURES = "landed_captures"
@@ -22,10 +24,16 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def read_stored(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
+    """A table that a job has written; empty if it hasn't had anything to write yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
 def table_exists(spark: SparkSession, folder: str, name: str) -> bool:
     """Whether ``name`` is stored under ``folder`` (a missing game tab is allowed)."""
-    from pyspark.errors import AnalysisException
-
     try:
         spark.read.parquet(table_path(folder, name)).schema
     except AnalysisException:

@@ -10,6 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gambit.operators import archive as A
+from gambit.operators import stats as S
+from gambit.operators import summary as SU
+from gambit.plans.jobs import RAW_DATA_SCHEMA
 from gambit.session import new_run_folder
 from gambit.sources import tables as T
 from gambit.streaming import archive_stream as AS
@@ -19,7 +22,15 @@ SNAPSHOT_SCHEMA = "snapshot_id bigint, ts timestamp_ntz, value string"
 
 
 def feed_stream(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
-    return FS.stream_parquet(spark, folder, FS.ENVELOPE_SCHEMA, f"{T.FEED_MESSAGES}.parquet", max_files)
+    return _table_stream(spark, folder, T.FEED_MESSAGES, FS.ENVELOPE_SCHEMA, max_files)
+
+
+def _table_stream(spark: SparkSession, folder: str, name: str, schema: str, max_files: int | None = None) -> DataFrame:
+    """A stored table as a stream, whether it is one file or a folder of parts.
+
+    A stream takes a folder or a pattern; the bracket makes the table's own path a pattern.
+    """
+    return FS.stream_parquet(spark, f"{T.table_path(folder, name)[:-1]}[t]", schema, max_files)
 
 
 def _run(query) -> None:
@@ -37,26 +48,28 @@ def stream_enrich_feed(spark: SparkSession, folder: str) -> DataFrame:
 def stream_refresh_stats(spark: SparkSession, folder: str) -> DataFrame:
     root = new_run_folder(spark, "stream_refresh")
     _run(FS.start_refresh_stats_stream(feed_stream(spark, folder), root, available_now=True))
-    return spark.read.parquet(f"{root}/player_stats")
+    empty = S.player_stats(spark.createDataFrame([], RAW_DATA_SCHEMA))
+    return T.read_stored(spark, f"{root}/player_stats", empty.schema)
 
 
 def stream_game_summary(spark: SparkSession, folder: str) -> DataFrame:
     root = new_run_folder(spark, "stream_summary")
     _run(FS.start_game_summary_stream(feed_stream(spark, folder), root, available_now=True))
-    return spark.read.parquet(f"{root}/summary")
+    empty = SU.feed_game_summary(spark.createDataFrame([], RAW_DATA_SCHEMA))
+    return T.read_stored(spark, f"{root}/summary", empty.schema)
 
 
 def stream_game_archive(spark: SparkSession, folder: str) -> DataFrame:
     root = new_run_folder(spark, "stream_archive")
     _run(AS.start_archive_stream(feed_stream(spark, folder), root, available_now=True))
-    return A.archive_games(spark.read.parquet(f"{root}/archive"))
+    return A.archive_games(A.read_archive(spark, f"{root}/archive"))
 
 
 def stream_featured_game(spark: SparkSession, folder: str) -> DataFrame:
     root = new_run_folder(spark, "stream_featured")
-    snapshots = FS.stream_parquet(spark, folder, SNAPSHOT_SCHEMA, f"{T.CHANNEL_SNAPSHOTS}.parquet")
+    snapshots = _table_stream(spark, folder, T.CHANNEL_SNAPSHOTS, SNAPSHOT_SCHEMA)
     _run(AS.start_featured_stream(snapshots, root, available_now=True))
-    return spark.read.parquet(f"{root}/featured")
+    return T.read_stored(spark, f"{root}/featured", "snapshot_id bigint, channel string, game_id string")
 
 
 def incremental_game_archive(spark: SparkSession, folder: str) -> DataFrame:

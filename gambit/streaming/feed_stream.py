@@ -24,20 +24,19 @@ from pyspark.sql.streaming import StreamingQuery
 from gambit.operators import feed as FD
 from gambit.operators import history as H
 from gambit.operators import partials as P
-from gambit.plans.jobs import BATCH_COLUMN, RAW_DATA_SCHEMA, append_batch, read_batches, write_table
+from gambit.plans.jobs import BATCH_COLUMN, RAW_DATA_SCHEMA, append_batch, write_table
+from gambit.sources.tables import read_stored
 
 ENVELOPE_SCHEMA = "feed_id bigint, seq bigint, ts timestamp_ntz, value string"
 DEFAULT_TRIGGER = "60 seconds"
 
 
 def stream_parquet(
-    spark: SparkSession, path: str, schema: str, file_glob: str | None = None, max_files: int | None = None
+    spark: SparkSession, path: str, schema: str, max_files: int | None = None
 ) -> DataFrame:
-    """A file stream over Parquet files under ``path`` (only those matching
-    ``file_glob``), at most ``max_files`` new files per micro-batch."""
+    """A file stream over the Parquet files that ``path``, a folder or a pattern, names, at most
+    ``max_files`` new files per micro-batch."""
     reader = spark.readStream.schema(schema)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(path)
@@ -92,7 +91,7 @@ def start_enrich_stream(
 
 
 def read_raw_data(spark: SparkSession, root: str) -> DataFrame:
-    return read_batches(spark, f"{root}/raw_data", RAW_DATA_SCHEMA)
+    return read_stored(spark, f"{root}/raw_data", f"{RAW_DATA_SCHEMA}, {BATCH_COLUMN} bigint").drop(BATCH_COLUMN)
 
 
 CYCLE_SCHEMA = "rows_added bigint"

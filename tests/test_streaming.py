@@ -4,6 +4,7 @@ across a stop and restart from the checkpoint."""
 from __future__ import annotations
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from gambit.operators import archive as A
@@ -27,7 +28,7 @@ def _split_feed(spark, folder, out, n_files):
 
 
 def _stream(spark, path, max_files=1):
-    return FS.stream_parquet(spark, path, FS.ENVELOPE_SCHEMA, "*.parquet", max_files)
+    return FS.stream_parquet(spark, path, FS.ENVELOPE_SCHEMA, max_files)
 
 
 def _rows(df):
@@ -43,18 +44,26 @@ def split_input(spark, odd, tmp_path_factory):
     return env, f"{out}/in"
 
 
-def test_enrich_stream_equals_batch_across_restart(spark, split_input, scratch):
+def test_enrich_stream_resumes_halfway(spark, split_input, scratch, monkeypatch):
     env, path = split_input
     root = f"{scratch}/enrich"
+    attribute = FS.attribute_batch
+
+    def fail_third(batch, batch_id, *args):
+        if batch_id == 2:
+            attribute(batch, batch_id, *args)  # written, but not committed
+            raise RuntimeError("stopped on purpose")
+        return attribute(batch, batch_id, *args)
+
+    monkeypatch.setattr(FS, "attribute_batch", fail_third)
+    q = FS.start_enrich_stream(_stream(spark, path, max_files=1), root, available_now=True)
+    with pytest.raises(StreamingQueryException, match="stopped on purpose"):
+        q.awaitTermination()
+    monkeypatch.undo()
+    assert FS.read_raw_data(spark, root).count() < FD.enrich_feed(env).count()
     q = FS.start_enrich_stream(_stream(spark, path, max_files=1), root, available_now=True)
     q.awaitTermination()
-    first = FS.read_raw_data(spark, root).count()
-    # Restart from the checkpoint: nothing is emitted twice.
-    q = FS.start_enrich_stream(_stream(spark, path, max_files=2), root, available_now=True)
-    q.awaitTermination()
-    got = FS.read_raw_data(spark, root)
-    assert got.count() == first
-    assert _rows(got) == _rows(FD.enrich_feed(env))
+    assert _rows(FS.read_raw_data(spark, root)) == _rows(FD.enrich_feed(env))
 
 
 def test_rerun_of_a_batch_writes_nothing_twice(spark, split_input, scratch):
