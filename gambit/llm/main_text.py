@@ -30,7 +30,7 @@ INLINE = frozenset(
 )
 #: Elements without an end tag, or whose end tag is often left out.
 UNNESTED = INLINE | frozenset("area base br col embed hr html input link meta p param source track h1 h2 h3 h4 h5 h6".split())
-#: Elements and words of class, id or role that mark what isn't main text, unless labelled pages say otherwise.
+#: Elements and words of class, id or role that mark what isn't main text; labelled pages add others.
 BOILERPLATE = frozenset(
     "nav header footer aside form menu dialog button ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments "
     "complementary contentinfo cookie cookies consent disqus login masthead navbar navigation newsletter notice "
@@ -119,7 +119,7 @@ def main_text(page: str, weights: dict[str, float]) -> str:
                 if labels[k] in CONTENT:
                     inner = labels[k + 1 :]
                     break
-            known[labels] = not any(weights.get(x, 0) < -1 or x in BOILERPLATE and weights.get(x, 0) <= 1 for x in inner)
+            known[labels] = not any(x in BOILERPLATE or weights.get(x, 0) < -1 for x in inner)
         return known[labels]
 
     tokens = list(_tokens(page))
