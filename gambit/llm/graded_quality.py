@@ -72,15 +72,18 @@ def fit_ordinal(examples: list[np.ndarray], grades: np.ndarray, n_grades: int, b
     return GradeModel(model.all(), thresholds)
 
 
-def fit_grades(rated: DataFrame, n_grades: int, max_examples: int = 16_000, buckets: int = 1 << 20) -> GradeModel:
-    """Fit the model on ``rated``, with columns ``doc_id``, ``text`` and ``grade`` (0 to n_grades - 1).
+def fit_grades(
+    docs: DataFrame, ratings: DataFrame, n_grades: int, max_examples: int = 16_000, buckets: int = 1 << 20
+) -> GradeModel:
+    """Fit the model on ``docs`` (``doc_id``, ``text``) and ``ratings`` (``doc_id``, ``grade``: 0 to n_grades - 1).
 
-    At most ``max_examples`` rows are used, those whose doc_id has the least hashes. Rows
-    without a grade are left out.
+    At most ``max_examples`` ratings are used, those whose doc_id has the least hashes; only they
+    reach the texts. Other grades and missing ones are left out.
     """
-    rated = rated.where(F.col("grade").between(0, n_grades - 1))
-    ids = rated.select("doc_id", F.xxhash64("doc_id").alias("order")).distinct()
-    sample = ids.orderBy("order", "doc_id").limit(max_examples)
+    rated = ratings.where(F.col("grade").between(0, n_grades - 1) & F.col("doc_id").isNotNull())
+    rated = rated.groupBy("doc_id").agg(F.max("grade").cast("int").alias("grade"))
+    sample = rated.withColumn("order", F.xxhash64("doc_id")).orderBy("order", "doc_id").limit(max_examples)
+    rows = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("order", "grade", "text")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
@@ -95,7 +98,6 @@ def fit_grades(rated: DataFrame, n_grades: int, max_examples: int = 16_000, buck
         at = np.concatenate([used, -1 - np.arange(n_grades - 1)])
         return pa.table({"at": at, "value": np.concatenate([model.weights[used], model.thresholds])})
 
-    rows = rated.join(F.broadcast(sample), "doc_id").select("order", F.col("grade").cast("int").alias("grade"), "text")
     found = rows.mapInArrow(extract, "order long, grade int, features binary").groupBy().applyInArrow(
         fit, "at long, value double"
     ).toArrow()

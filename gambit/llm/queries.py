@@ -76,8 +76,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """For each document, the probability that it is toxic, learned without the held-out fold."""
     docs = _read(spark, folder, "documents").select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % FOLDS == 0
-    labelled = docs.join(_read(spark, folder, "labels").where(~held_out).select("doc_id", "toxic"), "doc_id")
-    scored = score_toxicity(docs, fit_toxicity(labelled))
+    labels = _read(spark, folder, "labels").where(~held_out)
+    scored = score_toxicity(docs, fit_toxicity(docs, labels))
     return scored.select(
         "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), F.col("toxicity").alias("score"),
         (F.col("toxicity") >= 0.5).cast("int").alias("predicted"),

@@ -58,15 +58,17 @@ def fit_logistic(examples: list[np.ndarray], labels: np.ndarray, settings: Setti
     return model.all()
 
 
-def fit_toxicity(labelled: DataFrame, settings: Settings = Settings()) -> np.ndarray:
-    """Fit the model on ``labelled``, with columns ``doc_id``, ``text`` and ``toxic`` (0 or 1).
+def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: Settings = Settings()) -> np.ndarray:
+    """Fit the model on ``docs`` (``doc_id``, ``text``) and their ``labels`` (``doc_id``, ``toxic``: 0 or 1).
 
-    At most ``settings.max_examples`` rows are used, those whose doc_id has the least hashes.
-    Rows without a label are left out. Without any row, all weights are zero.
+    At most ``settings.max_examples`` labels are used, those whose doc_id has the least hashes;
+    only they reach the texts, so no text is shuffled for the others. Rows without a label are
+    left out. Without any row, all weights are zero.
     """
-    ids = labelled.where("toxic IS NOT NULL").select("doc_id", F.xxhash64("doc_id").alias("order"))
-    sample = ids.distinct().orderBy("order", "doc_id").limit(settings.max_examples)
-    rows = labelled.where("toxic IS NOT NULL").join(F.broadcast(sample), "doc_id").select("order", "toxic", "text")
+    marked = labels.where("toxic IS NOT NULL AND doc_id IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
+    order = F.xxhash64("doc_id").alias("order")
+    sample = marked.select("doc_id", "toxic", order).orderBy("order", "doc_id").limit(settings.max_examples)
+    rows = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("order", "toxic", "text")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):

@@ -129,12 +129,12 @@ def _labelled(spark, draw):
 
 def test_toxicity_on_held_out_texts(spark):
     docs = _labelled(spark, random.Random(6))
-    weights = fit_toxicity(docs.where("doc_id < 480"))
+    weights = fit_toxicity(docs, docs.where("doc_id < 480"))
     assert np.count_nonzero(weights) < 2000
     scored = score_toxicity(docs.union(spark.createDataFrame([(-1, None, 0), (-2, "", 0)], docs.schema)), weights).collect()
     right = [(r.toxicity >= 0.5) == r.toxic for r in scored if r.doc_id >= 480 or r.doc_id < 0]
     assert len(right) == 122 and np.mean(right) > 0.95
-    assert not fit_toxicity(docs.limit(0)).any()
+    assert not fit_toxicity(docs, docs.limit(0)).any()
 
 
 def test_grades_rise_with_the_rating(spark):
@@ -142,7 +142,7 @@ def test_grades_rise_with_the_rating(spark):
         "doc_id", F.when(F.col("doc_id") % 3 == 0, F.regexp_replace("text", " ", "### ")).otherwise(F.col("text")).alias("text"),
         F.when(F.col("doc_id") % 3 == 0, 0).otherwise(2 - F.col("toxic")).alias("grade"),
     )
-    model = fit_grades(docs.where("doc_id < 480"), n_grades=3)
+    model = fit_grades(docs, docs.where("doc_id < 480"), n_grades=3)
     assert model.thresholds[0] <= model.thresholds[1]
     graded = grade_documents(docs.where("doc_id >= 480"), model)
     means = dict(graded.groupBy("grade").agg(F.avg("expected_grade")).collect())
