@@ -14,6 +14,7 @@ from gambit.functions import messages as M
 from gambit.operators import archive as A
 from gambit.operators import exports as X
 from gambit.operators import feed as FD
+from gambit.operators import games as G
 from gambit.operators import history as H
 from gambit.operators import quality as Q
 from gambit.operators import report as R
@@ -223,6 +224,38 @@ def game_move_text(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+# ---------------------------------------------------------------- games
+
+def game_clock_usage(spark: SparkSession, folder: str) -> DataFrame:
+    return G.game_clock_usage(raw_data(spark, folder))
+
+
+def player_rating_history(spark: SparkSession, folder: str) -> DataFrame:
+    return G.player_rating_history(feed(spark, folder))
+
+
+def head_to_head(spark: SparkSession, folder: str) -> DataFrame:
+    return G.head_to_head(raw_data(spark, folder))
+
+
+def featured_capture_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    return G.featured_capture_gaps(T.read_table(spark, folder, T.CHANNEL_SNAPSHOTS), raw_data(spark, folder))
+
+
+def check_against_exports(spark: SparkSession, folder: str) -> DataFrame:
+    return G.check_against_exports(T.read_table(spark, folder, T.GAME_EXPORTS), raw_data(spark, folder))
+
+
+def opening_explorer(spark: SparkSession, folder: str) -> DataFrame:
+    return G.opening_explorer(T.read_table(spark, folder, T.GAME_EXPORTS))
+
+
+def repair_game_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The repaired history, stored as a table of its own."""
+    root = new_run_folder(spark, "repair")
+    return J.write_table(G.repair_game_history(raw_data(spark, folder)), f"{root}/repaired_history")
+
+
 # ---------------------------------------------------------------- summaries
 
 def feed_game_summary(spark: SparkSession, folder: str) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gambit.functions import messages as M
-from gambit.session import checkpoint_root
+from gambit.session import stage
 
 # Positions per span of a feed. A span is the unit one task scans in order; at a
 # few hundred bytes per message one span is a few hundred MB at most.
@@ -70,6 +70,7 @@ def _context_struct() -> Column:
         F.col("id").alias("game_id"),
         F.col("white_name"), F.col("white_rating"),
         F.col("black_name"), F.col("black_rating"),
+        F.col("status_name").alias("status"),
     )
 
 
@@ -87,7 +88,7 @@ _STATE_SPAN = -(1 << 62)
 
 FEED_STATE_SCHEMA = (
     "feed_id bigint, last_seq bigint, header struct<game_id: string, white_name: string, "
-    "white_rating: int, black_name: string, black_rating: int>, moves bigint"
+    "white_rating: int, black_name: string, black_rating: int, status: string>, moves bigint, newest_ts timestamp_ntz"
 )
 
 
@@ -102,14 +103,14 @@ def attribute_with_state(
 
     Returns the decoded header and move messages (distinct positions) plus
     ``ctx`` (struct of the latest header at or before the row: game_id, names,
-    ratings; NULL before any header) and ``color`` for moves. With ``keep_all``
+    ratings, status; NULL before any header) and ``color`` for moves. With ``keep_all``
     every distinct position is returned, other messages with a NULL ``kind``;
     ``extra`` names decoded or envelope columns to carry along (``value``,
     ``game_id`` field, ``is_object``).
 
     ``state`` (``FEED_STATE_SCHEMA``) carries each feed's context from earlier
-    input: the last position seen, the latest header's context (NULL if none)
-    and the moves seen since it (since the feed start without a header).
+    input: the last position seen, the latest header's context (NULL if none),
+    the moves seen since it (since the feed start without a header) and the newest time.
     Positions at or before ``last_seq`` were already attributed and are
     skipped. Returns the attributed rows and the state after them; the state
     enters the span scan as one extra span ordered before all others.
@@ -137,7 +138,7 @@ def attribute_with_state(
         msgs = msgs.where(F.col("kind").isNotNull())
 
     is_header = F.col("kind") == M.HEADER
-    is_move = (F.col("kind") == M.MOVE).cast("long")
+    is_move = F.coalesce(F.col("kind") == M.MOVE, F.lit(False)).cast("long")
     in_span = (
         Window.partitionBy("feed_id", "chunk").orderBy("seq")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -155,17 +156,16 @@ def attribute_with_state(
         ).over(in_span).alias("span_header"),
     )
     # The spans feed two branches (their summaries, and the rows they seed).
-    # Cutting the lineage here stores the decoded, partitioned rows once, so
-    # neither branch parses or shuffles the messages again, and a lost
-    # executor recomputes from the stored rows.
-    checkpoint_root(local.sparkSession)
-    local = local.checkpoint(eager=True)
+    # Staging the rows here means that neither branch parses or shuffles the
+    # messages again, and a lost executor recomputes from the stored rows.
+    local = stage(local, "spans")
 
     # Per span: its move count and latest header. A few bytes per span.
     spans = local.groupBy("feed_id", "chunk").agg(
         F.max("span_moves").alias("n_moves"),
         F.max_by("span_header", "seq").alias("last_header"),
         F.max("seq").alias("last_seq"),
+        F.max("ts").alias("newest_ts"),
     )
     if state is not None:
         carried = state.select(
@@ -175,7 +175,7 @@ def attribute_with_state(
                 F.col("header").isNotNull(),
                 F.struct(F.col("header").alias("ctx"), F.lit(0).cast("long").alias("at")),
             ).alias("last_header"),
-            "last_seq",
+            "last_seq", "newest_ts",
         )
         spans = spans.unionByName(carried)
     before = Window.partitionBy("feed_id").orderBy("chunk")
@@ -200,10 +200,11 @@ def attribute_with_state(
     )
 
     new_state = spans.select(
-        "feed_id", "chunk", "n_moves", "last_header", "last_seq",
+        "feed_id", "chunk", "n_moves", "last_header", "last_seq", "newest_ts",
         F.coalesce(F.sum("n_moves").over(earlier), F.lit(0)).alias("moves_before"),
     ).groupBy("feed_id").agg(
         F.max("last_seq").alias("last_seq"),
+        F.max("newest_ts").alias("newest_ts"),
         F.sum("n_moves").alias("total"),
         F.max_by(
             F.struct(
@@ -215,6 +216,7 @@ def attribute_with_state(
     ).select(
         "feed_id", "last_seq", F.col("h.ctx").alias("header"),
         (F.col("total") - F.coalesce(F.col("h.at"), F.lit(0))).cast("long").alias("moves"),
+        "newest_ts",
     )
 
     # A row with a header earlier in its own span needs nothing from other spans. Only the

@@ -121,20 +121,23 @@ def seats(raw: DataFrame) -> DataFrame:
     return rows.groupBy("game_id", "color").agg(F.mode("player", deterministic=True).alias("player"))
 
 
+def seated_games(raw: DataFrame) -> DataFrame:
+    """game_id, its most frequent white and black player, and its final winner."""
+    has_seat = F.col("color").isNotNull() & F.col("player").isNotNull()
+    return raw.where(F.col("game_id").isNotNull()).groupBy("game_id").agg(
+        F.mode(F.when(has_seat & (F.col("color") == "white"), F.col("player")), True).alias("white"),
+        F.mode(F.when(has_seat & (F.col("color") == "black"), F.col("player")), True).alias("black"),
+        last_non_null("winner").alias("winner"),
+    )
+
+
 def player_wins(raw: DataFrame) -> DataFrame:
     """Games each seated player won: the final winner colour is the player's seat.
 
     Seats and outcomes are both per-game aggregates; they are computed in one
     ``groupBy('game_id')`` and only then regrouped by player.
     """
-    seated = raw.where(F.col("game_id").isNotNull())
-    has_seat = F.col("color").isNotNull() & F.col("player").isNotNull()
-    per_game = seated.groupBy("game_id").agg(
-        F.mode(F.when(has_seat & (F.col("color") == "white"), F.col("player")), True).alias("white"),
-        F.mode(F.when(has_seat & (F.col("color") == "black"), F.col("player")), True).alias("black"),
-        last_non_null("winner").alias("winner"),
-    )
-    sides = per_game.select(
+    sides = seated_games(raw).select(
         "game_id",
         F.explode(
             F.array(

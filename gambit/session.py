@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(app_name: str = "gambit", master: str | None = None, shuffle_partitions: int | None = None) -> SparkSession:
@@ -50,3 +50,28 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder, unique to this run, for the tables one job writes."""
     return f"{checkpoint_root(spark)}/gambit/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def _file_system(spark: SparkSession, folder: str):
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
+
+
+def delete_folder(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that the caller has written itself."""
+    files, path = _file_system(spark, folder)
+    files.delete(path, True)
+
+
+def stage(frame: DataFrame, job: str) -> DataFrame:
+    """``frame`` written as Parquet to a fresh folder and read back.
+
+    Cuts the lineage, so that several readers share the work and each reads only its
+    columns. The folder is deleted when the application ends.
+    """
+    spark = frame.sparkSession
+    folder = new_run_folder(spark, job)
+    frame.write.parquet(folder)
+    files, path = _file_system(spark, folder)
+    files.deleteOnExit(path)
+    return spark.read.schema(frame.schema).parquet(folder)

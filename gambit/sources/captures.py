@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+CAPTURE_SCHEMA = "capture_id bigint, landed_at timestamp_ntz, body string"
+
 
 def scan_capture_files(spark: SparkSession, path: str) -> DataFrame:
     """Read capture files as whole texts: capture_id from the number in the file

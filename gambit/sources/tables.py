@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 FEED_MESSAGES = "feed_messages"
@@ -29,7 +30,9 @@ def read_stored(spark: SparkSession, path: str, schema: str | StructType) -> Dat
     try:
         return spark.read.schema(schema).parquet(path)
     except AnalysisException:
-        return spark.createDataFrame([], schema)
+        fields = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).fields
+        # A filter that never holds lets the optimizer drop all work on the empty table.
+        return spark.range(1).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in fields)).where(F.lit(False))
 
 
 def table_exists(spark: SparkSession, folder: str, name: str) -> bool:

@@ -3,14 +3,14 @@ archive and the featured game of channel listings."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gambit.operators import archive as A
 from gambit.operators.featured import featured_game
-from gambit.plans.jobs import BATCH_COLUMN, append_batch
-from gambit.streaming.feed_stream import DEFAULT_TRIGGER, read_version
+from gambit.streaming.batches import MergedTable
+from gambit.streaming.feed_stream import DEFAULT_TRIGGER
 
 
 def start_archive_stream(
@@ -44,41 +44,28 @@ def start_featured_stream(
     return writer.start(f"{root}/featured")
 
 
-ARCHIVE_ENTRY_SCHEMA = (
-    "bucket int, game_id string, entries array<struct<feed_id: bigint, seq: bigint, value: string>>"
-)
+ARCHIVE_ENTRY_SCHEMA = "game_id string, entries array<struct<feed_id: bigint, seq: bigint, value: string>>"
 
 
-def _no_entries():
-    return F.array().cast("array<struct<feed_id: bigint, seq: bigint, value: string>>")
+def _merge_entries(rows: DataFrame) -> DataFrame:
+    """One row per game with its entries in (feed_id, seq) order; copies of a position are one entry."""
+    entries = F.array_sort(F.array_distinct(F.flatten(F.collect_list("entries"))))
+    return rows.groupBy("game_id").agg(entries.alias("entries"))
 
 
-def merge_into_archive(spark: SparkSession, keyed: DataFrame, root: str, batch_id: int,
-                       buckets: int = A.DEFAULT_BUCKETS) -> DataFrame:
-    """Merge a batch of keyed messages into the stored per-game archive.
+def game_archive(root: str) -> MergedTable:
+    """The per-game archive at ``root``, to which batches of messages are added."""
+    return MergedTable(f"{root}/per_game", ARCHIVE_ENTRY_SCHEMA, _merge_entries)
 
-    Games new to the archive are created, known ones get the new messages
-    appended in (feed_id, seq) order; a position already stored is not added
-    again, so applying a batch twice changes nothing. Version ``batch_id`` of
-    the archive is the version before it merged with the batch.
+
+def merge_into_archive(keyed: DataFrame, archive: MergedTable, batch_id: int) -> DataFrame:
+    """Merge a batch of keyed messages into the stored per-game archive; returns it merged.
+
+    Games new to the archive are created, known ones get the new messages. A position already
+    stored is not added again, so applying a batch twice changes nothing.
     """
-    incoming = A.with_bucket(keyed, buckets).groupBy("bucket", "game_id").agg(
-        F.collect_list(F.struct("feed_id", "seq", "value")).alias("new")
-    )
-    previous = read_version(spark, f"{root}/per_game", ARCHIVE_ENTRY_SCHEMA, batch_id)
-    if previous is None:
-        previous = spark.createDataFrame([], ARCHIVE_ENTRY_SCHEMA)
-    merged = previous.join(incoming, ["bucket", "game_id"], "full_outer").select(
-        "bucket", "game_id",
-        F.array_sort(
-            F.array_distinct(F.concat(F.coalesce("entries", _no_entries()), F.coalesce("new", _no_entries())))
-        ).alias("entries"),
-    )
-    append_batch(merged.repartition("bucket"), f"{root}/per_game", batch_id)
-    return (
-        spark.read.schema(f"{ARCHIVE_ENTRY_SCHEMA}, {BATCH_COLUMN} bigint").parquet(f"{root}/per_game")
-        .where(F.col(BATCH_COLUMN) == batch_id).drop(BATCH_COLUMN)
-    )
+    incoming = keyed.groupBy("game_id").agg(F.collect_set(F.struct("feed_id", "seq", "value")).alias("entries"))
+    return archive.add(incoming, batch_id)
 
 
 def archive_rows(per_game: DataFrame) -> DataFrame:

@@ -15,8 +15,10 @@ from gambit.operators import summary as SU
 from gambit.plans.jobs import RAW_DATA_SCHEMA
 from gambit.session import new_run_folder
 from gambit.sources import tables as T
+from gambit.sources.captures import CAPTURE_SCHEMA, ingest_landed_captures
 from gambit.streaming import archive_stream as AS
 from gambit.streaming import feed_stream as FS
+from gambit.streaming.feed_state import FeedState, next_moves
 
 SNAPSHOT_SCHEMA = "snapshot_id bigint, ts timestamp_ntz, value string"
 
@@ -52,6 +54,21 @@ def stream_refresh_stats(spark: SparkSession, folder: str) -> DataFrame:
     return T.read_stored(spark, f"{root}/player_stats", empty.schema)
 
 
+def expire_feed_state(spark: SparkSession, folder: str) -> DataFrame:
+    """The feeds whose context the stream still keeps after all input, and what their next move would be."""
+    root = new_run_folder(spark, "stream_state")
+    _run(FS.start_enrich_stream(feed_stream(spark, folder), root, available_now=True))
+    return next_moves(FeedState(root).read(spark))
+
+
+def follow_landed_captures(spark: SparkSession, folder: str) -> DataFrame:
+    """Game statistics kept current from capture files as they land."""
+    root = new_run_folder(spark, "stream_captures")
+    captures = _table_stream(spark, folder, T.LANDED_CAPTURES, CAPTURE_SCHEMA)
+    _run(FS.start_refresh_stats_stream(ingest_landed_captures(captures), root, available_now=True))
+    return T.read_stored(spark, f"{root}/game_stats", S.game_stats(spark.createDataFrame([], RAW_DATA_SCHEMA)).schema)
+
+
 def stream_game_summary(spark: SparkSession, folder: str) -> DataFrame:
     root = new_run_folder(spark, "stream_summary")
     _run(FS.start_game_summary_stream(feed_stream(spark, folder), root, available_now=True))
@@ -76,17 +93,15 @@ def incremental_game_archive(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the feed's keyed messages into an initially empty per-game archive,
     one micro-batch at a time."""
     root = new_run_folder(spark, "incremental_archive")
+    archive = AS.game_archive(root)
 
     def run(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        AS.merge_into_archive(batch.sparkSession, A.keyed_messages(batch), root, batch_id)
+        AS.merge_into_archive(A.keyed_messages(batch), archive, batch_id)
 
     q = feed_stream(spark, folder).writeStream.foreachBatch(run).option(
         "checkpointLocation", f"{root}/_checkpoint"
     ).trigger(availableNow=True).start()
     _run(q)
-    latest = FS.read_version(spark, f"{root}/per_game", AS.ARCHIVE_ENTRY_SCHEMA, 1 << 62)
-    if latest is None:
-        latest = spark.createDataFrame([], AS.ARCHIVE_ENTRY_SCHEMA)
-    return AS.archive_rows(latest)
+    return AS.archive_rows(archive.read(spark))

@@ -1,8 +1,7 @@
 """Structured Streaming jobs over the message feed.
 
 Each micro-batch is attributed with the same span scan as the batch job, seeded
-by a small per-feed state table (last position, latest header context, moves
-since it). State and outputs are stored per batch id and written with dynamic
+by the context of each live feed (see ``feed_state``). State and outputs are stored per batch id and written with dynamic
 partition overwrite, so a micro-batch that is run again after a failure reads
 the state before it and replaces its own outputs: nothing is written twice and
 nothing is lost. Offsets live in the query's own checkpoint.
@@ -16,7 +15,6 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -26,6 +24,8 @@ from gambit.operators import history as H
 from gambit.operators import partials as P
 from gambit.plans.jobs import BATCH_COLUMN, RAW_DATA_SCHEMA, append_batch, write_table
 from gambit.sources.tables import read_stored
+from gambit.streaming.batches import MergedTable
+from gambit.streaming.feed_state import FeedState
 
 ENVELOPE_SCHEMA = "feed_id bigint, seq bigint, ts timestamp_ntz, value string"
 DEFAULT_TRIGGER = "60 seconds"
@@ -42,33 +42,24 @@ def stream_parquet(
     return reader.parquet(path)
 
 
-def read_version(spark: SparkSession, path: str, schema: str, before: int) -> DataFrame | None:
-    """The latest stored version of a per-batch table older than batch ``before``."""
-    try:
-        versions = spark.read.schema(f"{schema}, {BATCH_COLUMN} bigint").parquet(path)
-        latest = versions.where(F.col(BATCH_COLUMN) < before).agg(F.max(BATCH_COLUMN)).first()[0]
-    except AnalysisException:
-        return None
-    if latest is None:
-        return None
-    return versions.where(F.col(BATCH_COLUMN) == latest).drop(BATCH_COLUMN)
-
-
 def _start(frame: DataFrame, run: Callable[[DataFrame, int], None], checkpoint: str, trigger: str | None, available_now: bool) -> StreamingQuery:
     writer = frame.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger or DEFAULT_TRIGGER)
     return writer.start()
 
 
-def attribute_batch(batch: DataFrame, batch_id: int, root: str, chunk_span: int = FD.DEFAULT_CHUNK_SPAN) -> DataFrame:
+def attribute_batch(
+    batch: DataFrame, batch_id: int, root: str, chunk_span: int = FD.DEFAULT_CHUNK_SPAN, state: FeedState | None = None
+) -> DataFrame:
     """Attribute one micro-batch, store its rows as batch ``batch_id`` of
     ``raw_data`` and the feed state after it; returns the stored rows."""
     spark = batch.sparkSession
-    state = read_version(spark, f"{root}/feed_state", FD.FEED_STATE_SCHEMA, batch_id)
-    att, new_state = FD.attribute_with_state(batch, state, chunk_span)
+    state = state or FeedState(root)
+    # Messages of every kind show that a feed is live.
+    att, new_state = FD.attribute_with_state(batch, state.before(batch, batch_id), chunk_span, keep_all=True)
     rows_path = f"{root}/raw_data"
-    append_batch(FD.raw_data_from_attributed(att), rows_path, batch_id)
-    append_batch(new_state, f"{root}/feed_state", batch_id)
+    append_batch(FD.raw_data_from_attributed(att.where("kind IS NOT NULL")), rows_path, batch_id)
+    state.store(new_state, batch_id)
     return (
         spark.read.schema(f"{RAW_DATA_SCHEMA}, {BATCH_COLUMN} bigint").parquet(rows_path)
         .where(F.col(BATCH_COLUMN) == batch_id).drop(BATCH_COLUMN)
@@ -81,11 +72,12 @@ def start_enrich_stream(
 ) -> StreamingQuery:
     """Attribute a message stream into ``<root>/raw_data``, keeping per-feed
     context across micro-batches and restarts (checkpoint in ``<root>/_checkpoint``)."""
+    state = FeedState(root)
 
     def run(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        attribute_batch(batch, batch_id, root, chunk_span)
+        attribute_batch(batch, batch_id, root, chunk_span, state)
 
     return _start(envelope, run, f"{root}/_checkpoint", trigger, available_now)
 
@@ -108,15 +100,8 @@ PLAYER_PARTIALS_SCHEMA = (
 SEAT_PARTIALS_SCHEMA = "game_id string, color string, player string, n bigint"
 
 
-def _merged(spark: SparkSession, path: str, schema: str, batch_id: int, delta: DataFrame, merge) -> DataFrame:
-    """Store partials after ``batch_id``: the previous version merged with ``delta``."""
-    previous = read_version(spark, path, schema, batch_id)
-    merged = delta if previous is None else merge(previous, delta)
-    append_batch(merged, path, batch_id)
-    return (
-        spark.read.schema(f"{schema}, {BATCH_COLUMN} bigint").parquet(path)
-        .where(F.col(BATCH_COLUMN) == batch_id).drop(BATCH_COLUMN)
-    )
+def game_table(root: str) -> MergedTable:
+    return MergedTable(f"{root}/game_partials", GAME_PARTIALS_SCHEMA, P.merge_game_partials)
 
 
 def start_refresh_stats_stream(
@@ -125,21 +110,21 @@ def start_refresh_stats_stream(
 ) -> StreamingQuery:
     """Each non-empty cycle: append the new attributed rows to ``raw_data``,
     republish ``player_stats`` and ``game_stats`` over all history from merged
-    partials, and log the rows added. Empty cycles write nothing."""
+    partials, and log the rows added. Cycles without new rows publish nothing."""
+    state, games = FeedState(root), game_table(root)
+    players = MergedTable(f"{root}/player_partials", PLAYER_PARTIALS_SCHEMA, H.merge_partials)
 
     def run(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
         spark = batch.sparkSession
-        rows = attribute_batch(batch, batch_id, root, chunk_span)
+        rows = attribute_batch(batch, batch_id, root, chunk_span, state)
         added = rows.count()
+        if not added:
+            return
         append_batch(spark.createDataFrame([(added,)], CYCLE_SCHEMA), f"{root}/cycles", batch_id)
-        players = _merged(spark, f"{root}/player_partials", PLAYER_PARTIALS_SCHEMA, batch_id,
-                          H.player_partials(rows), H.merge_partials)
-        games = _merged(spark, f"{root}/game_partials", GAME_PARTIALS_SCHEMA, batch_id,
-                        P.game_partials(rows), P.merge_game_partials)
-        write_table(H.player_stats_from_partials(players), f"{root}/player_stats")
-        write_table(P.game_stats_from_partials(games), f"{root}/game_stats")
+        write_table(H.player_stats_from_partials(players.add(H.player_partials(rows), batch_id)), f"{root}/player_stats")
+        write_table(P.game_stats_from_partials(games.add(P.game_partials(rows), batch_id)), f"{root}/game_stats")
         print(f"cycle {batch_id}: {added} rows added to raw_data")
 
     return _start(envelope, run, f"{root}/_checkpoint", trigger, available_now)
@@ -151,16 +136,14 @@ def start_game_summary_stream(
 ) -> StreamingQuery:
     """Keep ``<root>/summary`` equal to the batch game summary of all messages so
     far, republished after each non-empty micro-batch from game and seat partials."""
+    state, games = FeedState(root), game_table(root)
+    seats = MergedTable(f"{root}/seat_partials", SEAT_PARTIALS_SCHEMA, P.merge_seat_partials)
 
     def run(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        spark = batch.sparkSession
-        rows = attribute_batch(batch, batch_id, root, chunk_span)
-        games = _merged(spark, f"{root}/game_partials", GAME_PARTIALS_SCHEMA, batch_id,
-                        P.game_partials(rows), P.merge_game_partials)
-        seats = _merged(spark, f"{root}/seat_partials", SEAT_PARTIALS_SCHEMA, batch_id,
-                        P.seat_partials(rows), P.merge_seat_partials)
-        write_table(P.summary_from_partials(games, seats), f"{root}/summary")
+        rows = attribute_batch(batch, batch_id, root, chunk_span, state)
+        summary = P.summary_from_partials(games.add(P.game_partials(rows), batch_id), seats.add(P.seat_partials(rows), batch_id))
+        write_table(summary, f"{root}/summary")
 
     return _start(envelope, run, f"{root}/_checkpoint", trigger, available_now)

@@ -2,6 +2,7 @@
 
     spark-submit gambit/submit.py report --exports <table> --out <folder>
     spark-submit gambit/submit.py refresh --feed <folder or pattern> --out <folder> [--once]
+    spark-submit gambit/submit.py follow --captures <folder or pattern> --out <folder> [--once]
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ import argparse
 
 from gambit.plans.jobs import batch_status_report
 from gambit.session import build_session, new_run_folder
+from gambit.sources.captures import CAPTURE_SCHEMA, ingest_landed_captures
 from gambit.streaming.feed_stream import DEFAULT_TRIGGER, ENVELOPE_SCHEMA, start_refresh_stats_stream, stream_parquet
 
 
@@ -20,9 +22,12 @@ def main(arguments: list[str] | None = None) -> None:
     report.add_argument("--exports", required=True, help="Parquet table with export_id and line")
     refresh = jobs.add_parser("refresh", help="keep player and game statistics current from arriving messages")
     refresh.add_argument("--feed", required=True, help="where Parquet files of messages arrive")
-    refresh.add_argument("--once", action="store_true", help="stop when all that has arrived is read")
-    refresh.add_argument("--every", default=DEFAULT_TRIGGER, help="time between refreshes")
-    for job in (report, refresh):
+    follow = jobs.add_parser("follow", help="keep the same statistics current from capture files as they land")
+    follow.add_argument("--captures", required=True, help="where Parquet files of captures land")
+    for job in (refresh, follow):
+        job.add_argument("--once", action="store_true", help="stop when all that has arrived is read")
+        job.add_argument("--every", default=DEFAULT_TRIGGER, help="time between refreshes")
+    for job in (report, refresh, follow):
         job.add_argument("--out", required=True, help="folder for the results")
     given = parser.parse_args(arguments)
 
@@ -30,7 +35,10 @@ def main(arguments: list[str] | None = None) -> None:
     if given.job == "report":
         batch_status_report(spark.read.parquet(given.exports), given.out, new_run_folder(spark, "exports"))
     else:
-        messages = stream_parquet(spark, given.feed, ENVELOPE_SCHEMA)
+        if given.job == "refresh":
+            messages = stream_parquet(spark, given.feed, ENVELOPE_SCHEMA)
+        else:
+            messages = ingest_landed_captures(stream_parquet(spark, given.captures, CAPTURE_SCHEMA))
         start_refresh_stats_stream(messages, given.out, given.every, available_now=given.once).awaitTermination()
 
 

@@ -76,11 +76,11 @@ def test_incremental_merge_equals_whole_and_is_idempotent(spark, odd, scratch):
     env = spark.read.parquet(f"{odd}/feed_messages.parquet")
     whole = {r.game_id: list(r.records) for r in A.archive_games(A.keyed_messages(env)).collect()}
     parts = [env.where(F.col("feed_id") % 3 == i) for i in range(3)]
-    per_game = None
+    archive = AS.game_archive(scratch)
     for b, part in enumerate(parts):
-        per_game = AS.merge_into_archive(spark, A.keyed_messages(part), scratch, b)
+        per_game = AS.merge_into_archive(A.keyed_messages(part), archive, b)
     # Applying the last batch again changes nothing.
-    again = AS.merge_into_archive(spark, A.keyed_messages(parts[-1]), scratch, 3)
+    again = AS.merge_into_archive(A.keyed_messages(parts[-1]), archive, 3)
     for stored in (per_game, again):
         got = {r.game_id: list(r.records) for r in AS.archive_rows(stored).collect()}
         assert got == whole
