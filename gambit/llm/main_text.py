@@ -7,6 +7,7 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -30,7 +31,7 @@ INLINE = frozenset(
 )
 #: Elements without an end tag, or whose end tag is often left out.
 UNNESTED = INLINE | frozenset("area base br col embed hr html input link meta p param source track h1 h2 h3 h4 h5 h6".split())
-#: Elements and words of class, id or role that mark what isn't main text; labelled pages add others.
+#: Elements and words of class, id or role that speak against main text; labelled pages add others.
 BOILERPLATE = frozenset(
     "nav header footer aside form menu dialog button ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments "
     "complementary contentinfo cookie cookies consent disqus login masthead navbar navigation newsletter notice "
@@ -41,31 +42,48 @@ BOILERPLATE = frozenset(
 CONTENT = frozenset(("article", "main"))
 #: Elements that say nothing about what they hold; only their classes, ids and roles do.
 NEUTRAL = frozenset("html body div section ul ol li dl dt dd table thead tbody tfoot tr td th center figure details".split())
-#: Least score that a tag takes away.
+#: Elements whose classes, ids and roles describe the page, such as its layout, and not what they hold.
+PAGE_WIDE = CONTENT | {"html", "body"}
+#: Least score that a tag takes away, and most that a word under a label of other matter does: a long box amid an article mustn't split it.
 TAG_COST = 0.01
+#: Weight of a known label before labelled pages say more, and the weight below which a label speaks against main text.
+KNOWN_WEIGHT, LEAST_WEIGHT = -2.0, -1.0
+#: What a word without such a label, and one in an element like ``nav``, counts when a labelled element is held against its surroundings.
+PLAIN_SHARE, NAMED_SHARE = 4, 0.05
 
 
-def _tokens(page: str) -> Iterator[tuple[str, str, tuple[str, ...]]]:
-    """``(tag name or "", text, labels of all open elements)`` for each tag and text of a page.
+@dataclass(eq=False, slots=True)
+class _Element:
+    """An open element: its own labels, and those of all elements around it and its own."""
+
+    name: str
+    own: tuple[str, ...] = ()
+    labels: tuple[str, ...] = ()
+    parent: _Element | None = None
+
+
+def _tokens(page: str) -> Iterator[tuple[str, str, _Element]]:
+    """``(tag name or "", text, innermost open element)`` for each tag and text of a page.
 
     Labels are the words of classes, ids and roles, and the names of elements that aren't neutral. An end tag closes
     all that was opened within its element; one without a start tag closes nothing.
     """
-    stack: list[tuple[str, tuple[str, ...]]] = [("", ())]
+    stack = [_Element("")]
     for token in _TOKEN.finditer(page):
         if text := token["text"]:
-            yield "", text, stack[-1][1]
+            yield "", text, stack[-1]
         elif name := (token["name"] or "").lower():
             if name not in UNNESTED:
                 if not token["close"]:
-                    words = _LABEL_WORD.findall(" ".join("".join(m) for m in _LABELS.findall(token["rest"])).lower())
                     if not token["rest"].endswith("/"):
-                        own = words if name in NEUTRAL else [name, *words]
-                        stack.append((name, (*stack[-1][1], *own)))
-                elif any(name == opened for opened, _ in stack):
-                    while stack.pop()[0] != name:
+                        own = () if name in NEUTRAL else (name,)
+                        if name not in PAGE_WIDE:
+                            own += tuple(_LABEL_WORD.findall(" ".join("".join(m) for m in _LABELS.findall(token["rest"])).lower()))
+                        stack.append(_Element(name, own, (*stack[-1].labels, *own), stack[-1]))
+                elif any(name == opened.name for opened in stack):
+                    while stack.pop().name != name:
                         pass
-            yield name, "", stack[-1][1]
+            yield name, "", stack[-1]
 
 
 def fit_weights(pages: DataFrame, max_pages: int = 2000) -> dict[str, float]:
@@ -74,7 +92,9 @@ def fit_weights(pages: DataFrame, max_pages: int = 2000) -> dict[str, float]:
     At most ``max_pages`` of such pages are read, those whose url and text have the least
     hashes. A label's weight is the log-odds that a word under it belongs to the main text; a
     tag's weight (key ``<name``) is the share of its uses outside. Only what several pages have
-    counts. Without labelled pages the result is empty, and the known names alone decide.
+    counts. A known label of other matter within an article says nothing about that label, as
+    articles hold forms and adverts too. Without labelled pages the result is empty, and the
+    known names alone decide.
     """
     order = F.xxhash64("html")
     sample = pages.where("html ILIKE '%<article%'").select("html").orderBy(order).limit(max_pages)
@@ -84,9 +104,11 @@ def fit_weights(pages: DataFrame, max_pages: int = 2000) -> dict[str, float]:
             inside, outside, seen = Counter(), Counter(), Counter()
             for page in batch.column("html").to_pylist():
                 keys = set()
-                for name, text, labels in _tokens(page):
-                    found = {f"<{name}"} if name else set(labels)
-                    (inside if "article" in labels else outside).update(dict.fromkeys(found, len(text.split()) or 1))
+                for name, text, element in _tokens(page):
+                    labels = element.labels
+                    begin = labels.index("article") if "article" in labels else len(labels)
+                    found = {f"<{name}"} if name else {*labels[:begin], *(x for x in labels[begin:] if x not in BOILERPLATE)}
+                    (inside if begin < len(labels) else outside).update(dict.fromkeys(found, len(text.split()) or 1))
                     keys |= found
                 seen.update(keys)
             names = list(seen)
@@ -102,44 +124,84 @@ def fit_weights(pages: DataFrame, max_pages: int = 2000) -> dict[str, float]:
     }
 
 
+@dataclass(eq=False, slots=True)
+class _Area:
+    """What an element with a label of other matter holds, or the page itself.
+
+    ``plain`` counts the words that aren't in a further such element, and ``total`` all. ``value`` is 1 for an area that
+    can be main text, and else from -1 to 0.
+    """
+
+    outer: _Area | None = None
+    share: float = 1.0
+    plain: float = 0.0
+    total: float = 0.0
+    value: float = 1.0
+
+    def weigh(self) -> None:
+        """Hold the area against what else is in the one around it."""
+        others = self.outer.total - self.total + (PLAIN_SHARE - 1) * self.outer.plain
+        if self.total <= others or not self.total:
+            self.value = (self.total - others) / (self.total + others) if others else -1.0
+        self.value = min(self.value, self.outer.value)
+
+
 def main_text(page: str, weights: dict[str, float]) -> str:
     """Main text of one page: its blocks, one in a line.
 
     Words score positive and tags negative. Words outside the page's ``article`` or ``main``
-    element, if it has one, score negative too, and what is under a label of other matter, like
-    a form inside the article, scores nothing. One scan finds the contiguous stretch with the
-    highest sum; its blocks are the text, without those under such labels.
+    element, if it has one, score negative too, and so do those under a label of other matter,
+    like a form inside the article: the more, the less of the text around it the labelled element
+    holds. One that holds nearly all of it is a wrapper, and its label doesn't count. One scan
+    finds the contiguous stretch with the highest sum; its blocks are the text, without those
+    under labels that count.
     """
-    known: dict[tuple[str, ...], bool] = {}
-
-    def is_content(labels: tuple[str, ...]) -> bool:
-        if labels not in known:
-            inner = labels
-            for k in range(len(labels) - 1, -1, -1):
-                if labels[k] in CONTENT:
-                    inner = labels[k + 1 :]
-                    break
-            known[labels] = not any(x in BOILERPLATE or weights.get(x, 0) < -1 for x in inner)
-        return known[labels]
-
-    tokens = list(_tokens(page))
-    marked = any(text.strip() and not CONTENT.isdisjoint(labels) for _, text, labels in tokens)
+
+    def is_other(label: str) -> bool:
+        return weights.get(label, 0) + (KNOWN_WEIGHT if label in BOILERPLATE else 0) < LEAST_WEIGHT and label not in CONTENT
+
+    tokens = [(name, text, len(text.split()), element) for name, text, element in _tokens(page)]
+    areas = [_Area()]
+    places: dict[_Element | None, tuple[_Area, bool]] = {None: (areas[0], False)}
+    for _, _, _, element in tokens:
+        if element not in places:
+            area, content = places.get(element.parent, places[None])
+            if any(map(is_other, element.own)):
+                named = element.name in BOILERPLATE and element.name != "form"
+                area = _Area(area, NAMED_SHARE if named else area.share)
+                areas.append(area)
+            elif not CONTENT.isdisjoint(element.own):
+                content = True
+            places[element] = area, content
+    marked = any(words and places[element][1] for _, _, words, element in tokens)
+    for _, _, words, element in tokens:
+        area, content = places[element]
+        if content or not marked:
+            area.plain += words * area.share
+    for area in reversed(areas):
+        area.total += area.plain
+        if area.outer:
+            area.outer.total += area.total
+    for area in areas[1:]:
+        area.weigh()
+
     best, best_stretch, score, begin = 0.0, (0, 0), 0.0, 0
-    for k, (name, text, labels) in enumerate(tokens):
-        if not is_content(labels):
-            continue
-        if name:
+    for k, (name, _, words, element) in enumerate(tokens):
+        area, content = places[element]
+        if area.value <= 0:
+            score += TAG_COST * area.value * words
+        elif name:
             score -= max(TAG_COST, weights.get(f"<{name}", 0))
-        elif words := len(text.split()):
-            score += words if not marked or not CONTENT.isdisjoint(labels) else -words
+        else:
+            score += words if content or not marked else -words
         if score <= 0:
             score, begin = 0.0, k + 1
         elif score > best:
             best, best_stretch = score, (begin, k + 1)
     blocks, block = [], []
-    for name, text, labels in tokens[slice(*best_stretch)]:
+    for name, text, _, element in tokens[slice(*best_stretch)]:
         if not name:
-            if is_content(labels):
+            if places[element][0].value > 0:
                 block.append(text)
         elif name not in INLINE:
             blocks.append(block)
@@ -152,7 +214,7 @@ def extract_main_text(pages: DataFrame, weights: dict[str, float]) -> DataFrame:
     """``pages`` with ``text``, the main text of each row's whole ``html``.
 
     Menus, headers, footers, sidebars, notices, adverts, forms, comments, scripts and styles are
-    left out; character references are decoded. Null and empty pages, and pages without words,
+    left out, unless they hold nearly all of a page's text; character references are decoded. Null and empty pages, and pages without words,
     have an empty text. An input column named ``text`` is replaced.
     """
 

@@ -87,6 +87,38 @@ def test_main_text_without_what_surrounds_it(tags):
     assert main_text(PAGE.format(open=tags[0], close=tags[1]), {}) == EXPECTED
 
 
+@pytest.mark.parametrize(
+    "tags",
+    [
+        ('<article class="post comments-open">', "</article>"), ('<main class="with-sidebar">', "</main>"),
+        ('<div class="with-sidebar">', "</div>"), ('<div class="has-ads"><div id="no-comments">', "</div></div>"),
+        ('<div class="with-sidebar"><article>', '</article><div class="sidebar">Other posts</div></div>'),
+    ],
+)
+def test_labels_of_wrappers_do_not_cost_the_text(tags):
+    assert main_text(PAGE.format(open=tags[0], close=tags[1]), {}) == EXPECTED
+
+
+@pytest.mark.parametrize("tags", [('<body class="one-sidebar">', "</body>"), ('<body><form id="page">', "</form></body>")])
+def test_labels_around_the_whole_page_do_not_cost_the_text(tags):
+    page = PAGE.format(open="<div>", close="</div>").replace("<form>Your mail</form>", "")
+    assert main_text(page.replace("<body>", tags[0]).replace("</body>", tags[1]), {}) == EXPECTED
+
+
+def test_other_matter_stays_out_and_does_not_split_the_text():
+    comments = '<div id="comments">' + '<article class="comment">So true, all of it</article>' * 9 + "</div>"
+    page = f"<nav>Home</nav><article><p>{'One ' * 30}<aside>{'Buy ' * 90}</aside><p>{'Two ' * 30}</article>{comments}"
+    assert main_text(page, {}).split() == ["One"] * 30 + ["Two"] * 30
+    menu = '<div class="main-menu">Home News</div><p>The text of the page is here.</p>'
+    assert main_text(menu, {}) == "The text of the page is here."
+
+
+def test_learned_weights_win_a_known_label_back():
+    page = '<p>A first part of six words.</p><div class="related">And a second one.</div>'
+    assert main_text(page, {}) == "A first part of six words."
+    assert main_text(page, {"related": 3.0}) == "A first part of six words.\nAnd a second one."
+
+
 def test_weights_come_from_labelled_pages(spark):
     page = PAGE.format(open="<article>", close="</article>").replace('class="menu"', 'class="zone"')
     pages = spark.createDataFrame([(i, page, "old") for i in range(6)] + [(7, None, "old"), (8, "", "old")], "page_id long, html string, text string")
