@@ -67,8 +67,11 @@ def text_statistics(docs: DataFrame) -> DataFrame:
 
 
 #: Least spread that each measure counts with, so that groups in which nearly all texts agree
-#: don't reject the first one that differs a little.
-LEAST_SPREAD = {"word_length": 0.06, "symbols": 0.05, "dup_lines": 0.5, "repetition": 0.15}
+#: don't reject the first one that differs a little. Where most texts repeat nothing, their covariance is zero;
+#: the spread of repetition then lets one repeated line pass in a text of 50 words, but not 45 % repeated words in one of 100.
+LEAST_SPREAD = {"word_length": 0.06, "symbols": 0.05, "dup_lines": 0.5, "repetition": 0.07}
+#: Words without repeats that each text counts with besides its own, as one repeated line is a large share of a short text.
+REPETITION_WORDS = 200
 #: Share of a group that the estimate rests on, and the 0.75 quantile of chi-square with 4 degrees of freedom.
 CORE_SHARE, CORE_QUANTILE = 0.75, 5.385
 #: Squared distance beyond which a text is rejected: the 0.99999 quantile of the same distribution.
@@ -88,7 +91,7 @@ def _measures(stats: DataFrame) -> DataFrame:
         stats.withColumn("word_length", F.log(F.greatest(F.col("word_chars") / words, F.lit(1.0))))
         .withColumn("symbols", F.log1p(F.col("n_symbols") / words))
         .withColumn("dup_lines", F.log1p(F.col("n_dup_lines") / F.sqrt(words / 100 + 1)))
-        .withColumn("repetition", F.sqrt(F.col("n_repeat_words") / words) / 2)
+        .withColumn("repetition", F.sqrt(F.col("n_repeat_words") / (words + REPETITION_WORDS)))
     )
 
 

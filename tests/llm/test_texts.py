@@ -147,6 +147,25 @@ def test_outliers_go_and_ordinary_texts_stay(spark):
     assert {r.doc_id for r in found if r.base_failed} == {340, 341}
 
 
+def test_repetition_alone_rejects_a_text(spark):
+    draw = random.Random(5)
+    vocabulary = ["".join(draw.choices("aeinorst", k=draw.randint(2, 8))) for _ in range(3000)]
+
+    def text(n_words, n_repeated, lines=1):
+        """Made-up words, of which a passage of n_repeated / (lines + 1) words occurs lines + 1 times."""
+        passage = " ".join(draw.choices(vocabulary, k=n_repeated // (lines + 1)))
+        rest = [" ".join(draw.choices(vocabulary, k=(n_words - n_repeated) // (lines + 1))) for _ in range(lines + 1)]
+        return "\n".join(f"{passage}\n{r}" for r in rest)
+
+    clean = [" ".join(draw.choices(vocabulary, k=draw.randint(60, 400))) for _ in range(300)]
+    one_line = [text(60, 26), text(100, 26), text(300, 26)]
+    repeated = [text(100, 46), text(200, 90), text(400, 180), text(1000, 450), text(300, 120, lines=19)]
+    rows = [(i, t, "en", "s") for i, t in enumerate([*clean, *one_line, *repeated])]
+    found = judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()
+    assert not any(r.base_failed for r in found)
+    assert {r.doc_id for r in found if not r.kept} == set(range(303, 308))
+
+
 def _labelled(spark, draw):
     """Made-up texts; the toxic ones have one of three made-up slurs in them."""
     words = ["".join(draw.choices("aeinorst", k=5)) for _ in range(500)]
