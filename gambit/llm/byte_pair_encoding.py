@@ -19,7 +19,7 @@ from gambit.llm.text_batches import gather_ragged, text_slices
 #: other signs, and white space.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Text bytes encoded at once; their distinct words are the corpus of one replay.
-REPLAY_BYTES = 16 << 20
+REPLAY_BYTES = 4 << 20
 
 
 @functools.lru_cache(maxsize=2)
@@ -74,12 +74,25 @@ def _encode(table: MergeTable, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]
     return ids, chunk_ends[offsets]
 
 
-def encode_documents(docs: DataFrame, ranks_file: str) -> DataFrame:
+def _tokens(table: MergeTable, batch: pa.RecordBatch) -> pa.RecordBatch:
+    ids, offsets = _encode(table, batch.column("text"))
+    tokens = [ids[a:b].tobytes() for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
+    return pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(tokens, pa.binary())], ["doc_id", "ids"])
+
+
+def _decoded(table: MergeTable, batch: pa.RecordBatch) -> pa.RecordBatch:
+    token = table.bytes_of.__getitem__
+    texts = [b"".join(map(token, np.frombuffer(i or b"", "<u4").tolist())) for i in batch.column("ids").to_pylist()]
+    return pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("ids"), pa.array(texts, pa.binary())], ["doc_id", "ids", "decoded"])
+
+
+def encode_documents(docs: DataFrame, ranks_file: str, decode: bool = False) -> DataFrame:
     """``(doc_id, ids)`` for each document; ids as little-endian unsigned 32-bit integers.
 
     ``docs`` needs ``doc_id`` (an integer) and ``text``; ``ranks_file`` has a line
     ``<base64 token> <rank>`` for each token. Ids equal those of encoding each match of the
-    split pattern alone, without special tokens.
+    split pattern alone, without special tokens. With ``decode`` the bytes that the ids stand
+    for follow as ``decoded``, so that an encoding can be checked in one pass over the texts.
 
     Distinct words of many documents are encoded together, by replaying the merges in rank
     order over an inverted index of token pairs, and documents are then put together from them.
@@ -89,12 +102,13 @@ def encode_documents(docs: DataFrame, ranks_file: str) -> DataFrame:
     ranks = docs.sparkSession.sparkContext.broadcast(Path(ranks_file).read_text(encoding="ascii"))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = _merge_table(ranks.value)
         for batch in text_slices(batches, limit=REPLAY_BYTES):
-            ids, offsets = _encode(_merge_table(ranks.value), batch.column("text"))
-            tokens = [ids[a:b].tobytes() for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(tokens, pa.binary())], ["doc_id", "ids"])
+            encoded = _tokens(table, batch)
+            yield _decoded(table, encoded) if decode else encoded
 
-    return docs.selectExpr("CAST(doc_id AS LONG) AS doc_id", "text").mapInArrow(encode, "doc_id long, ids binary")
+    schema = "doc_id long, ids binary" + (", decoded binary" if decode else "")
+    return docs.selectExpr("CAST(doc_id AS LONG) AS doc_id", "text").mapInArrow(encode, schema)
 
 
 def decode_documents(encoded: DataFrame, ranks_file: str) -> DataFrame:
@@ -105,11 +119,7 @@ def decode_documents(encoded: DataFrame, ranks_file: str) -> DataFrame:
     ranks = encoded.sparkSession.sparkContext.broadcast(Path(ranks_file).read_text(encoding="ascii"))
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        token = _merge_table(ranks.value).bytes_of.__getitem__
         for batch in batches:
-            texts = [b"".join(map(token, np.frombuffer(i or b"", "<u4").tolist())) for i in batch.column("ids").to_pylist()]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("ids"), pa.array(texts, pa.binary())], ["doc_id", "ids", "decoded"]
-            )
+            yield _decoded(_merge_table(ranks.value), batch)
 
     return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id long, ids binary, decoded binary")

@@ -15,9 +15,9 @@ from gambit.llm.text_batches import text_slices
 from gambit.llm.word_tokens import tokenize
 
 #: Text bytes tokenized at once; more of them share more words.
-TOKENIZE_BYTES = 16 << 20
-#: Tokens that one histogram covers at least, unless the task has fewer: about 1,000 sequences.
-HISTOGRAM_TOKENS = 4 << 20
+TOKENIZE_BYTES = 4 << 20
+#: Tokens that one histogram covers at least, unless the task has fewer: about 500 sequences.
+HISTOGRAM_TOKENS = 2 << 20
 
 
 def pack_histogram(counts: dict[int, int], capacity: int) -> list[tuple[tuple[int, ...], int]]:
@@ -76,7 +76,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int, capacity:
     ``sequence_id``, ``offset`` (its place there, without gaps) and ``tokens`` (ids as
     little-endian unsigned 32-bit integers).
 
-    Each task packs the documents it reads by their length histogram, about a thousand sequences
+    Each task packs the documents it reads by their length histogram, about 500 sequences
     at a time, where padding is far below one percent already. So tokens are never shuffled
     or staged, and a hot length is no hot key. Sequence ids are unique but not consecutive.
 

@@ -11,17 +11,22 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gambit.llm.byte_pair_encoding import decode_documents, encode_documents
+from gambit.llm.byte_pair_encoding import encode_documents
 from gambit.llm.exact_duplicates import mark_exact_duplicates
 from gambit.llm.main_text import extract_main_text, fit_weights
 from gambit.llm.near_duplicates import near_duplicates
 from gambit.llm.packing import pack_documents
 from gambit.llm.quality_rules import judge_quality
 from gambit.llm.repeated_passages import without_repeats
+from gambit.llm.token_alignment import align_documents, rate_links
+from gambit.llm.token_counts import count_tokens
 from gambit.llm.toxicity import fit_toxicity, score_toxicity
+from gambit.session import checkpoint_root, stage
 
 #: A document belongs to one of so many folds by the crc32 of its id; the first is held out.
 FOLDS = 5
+#: Tokens that a model reads at once.
+CONTEXT_TOKENS = 4096
 
 
 def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -87,8 +92,27 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def byte_pair_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """For each document, digests of its token ids and of what they decode to."""
     ranks = _tokenizer("byte_bpe_multi_50k.tiktoken")
-    decoded = decode_documents(encode_documents(_read(spark, folder, "documents"), ranks), ranks)
+    decoded = encode_documents(_read(spark, folder, "documents"), ranks, decode=True)
     return decoded.select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """For each document, how the tokens of two tokenizers match, and how common its matches are."""
+    docs = _read(spark, folder, "documents")
+    aligned = align_documents(docs, _tokenizer("byte_bpe_50k.json"), _tokenizer("piece_bpe_32k.model"))
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    stored = stage(aligned.withColumn("groups_sha256", digest).drop("groups"), "aligned")
+    return rate_links(stored).select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """For each document, its number of tokens, and whether it is longer than a model reads at once.
+
+    The counts are cached in the shared folder of the cluster, so that later runs encode new texts only.
+    """
+    docs = _read(spark, folder, "documents").select("doc_id", "text", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"))
+    counted = count_tokens(docs, _tokenizer("piece_bpe_32k.model"), f"{checkpoint_root(spark)}/gambit/token_counts")
+    return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"))
