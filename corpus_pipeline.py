@@ -16,10 +16,11 @@ from gambit.session import new_run_folder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that a model of the labelled ones doesn't find toxic."""
-    labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
-    scored = score_toxicity(docs, fit_toxicity(docs, labels))
-    return scored.where("toxicity < 0.5").select(docs.columns)
+    """Documents that a model of the labelled ones doesn't find toxic; all of them if there is nothing to learn from."""
+    weights = fit_toxicity(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
+    if not weights.any():
+        return docs
+    return score_toxicity(docs, weights).where("toxicity < 0.5").select(docs.columns)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
