@@ -6,12 +6,14 @@ Tokenizer files come from the folder that the environment variable TOKENIZER_DIR
 
 from __future__ import annotations
 
+import hashlib
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gambit.llm.byte_pair_encoding import encode_documents
+from gambit.llm.clustering import cluster_vectors
 from gambit.llm.exact_duplicates import mark_exact_duplicates
 from gambit.llm.main_text import extract_main_text, fit_weights
 from gambit.llm.near_duplicates import near_duplicates
@@ -116,3 +118,17 @@ def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     docs = _read(spark, folder, "documents").select("doc_id", "text", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"))
     counted = count_tokens(docs, _tokenizer("piece_bpe_32k.model"), f"{checkpoint_root(spark)}/gambit/token_counts")
     return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"))
+
+
+def clustered_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """For each vector, its cluster, how far it lies from the centroid, and how tight the clusters are."""
+    clustered, centroids = cluster_vectors(_read(spark, folder, "embeddings"), dimensions=64, n_clusters=40, rounds=5, seed="2")
+    clustered = stage(clustered, "clustered")
+    sums = clustered.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+    sums = sums.withColumn("inertia", F.sum("cluster_inertia").over(Window.partitionBy(F.lit(0))))
+    digests = [(k, hashlib.sha256(",".join(map(str, c)).encode()).hexdigest()) for k, c in enumerate(centroids.tolist())]
+    told = sums.join(spark.createDataFrame(digests, "cluster int, centroid_sha256 string"), "cluster")
+    # One row for each cluster.
+    return clustered.join(F.broadcast(told), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"
+    )
