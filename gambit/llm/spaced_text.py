@@ -22,10 +22,10 @@ from gambit.llm.text_batches import gather_ragged
 
 _CUT = re.compile(r"(?<=[^ ]) (?=\S)")
 #: Stretches that a tokenizer gets as one text, and texts that it gets at once.
-JOINED, TEXTS = 100, 200
+JOINED, TEXTS = 500, 40
 
 
-def stretches(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[str]]:
+def split_texts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, Stretches]:
     """Codes into the distinct stretches, row offsets, and the stretches without their first space."""
     parts = pc.split_pattern(texts, " ")
     offsets = parts.offsets.to_numpy().astype(np.int64)
@@ -45,7 +45,22 @@ def stretches(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[str]]:
             split[row] = np.array([known.setdefault(p, len(known)) for p in pieces], np.int64) + len(found)
         found += known
         codes, offsets = np.concatenate(split), np.append(0, np.cumsum([len(s) for s in split]))
-    return codes, offsets, found
+    return codes, offsets, Stretches(found)
+
+
+class Stretches:
+    """Distinct stretches, joined to longer texts for the tokenizer."""
+
+    def __init__(self, found: list[str]) -> None:
+        self.found = found
+        # White space at an edge would join that of a neighbour, so such stretches stay alone.
+        plain = np.fromiter((s != "" and s[-1] != " " and not s[0].isspace() for s in found), bool, len(found))
+        joined = np.flatnonzero(plain)
+        self.groups = [joined[k : k + JOINED] for k in range(0, len(joined), JOINED)] + list(np.flatnonzero(~plain)[:, None])
+        self.texts = [" ".join([found[k] for k in g.tolist()]) for g in self.groups]
+        self.sizes = pc.binary_length(pa.array(found, pa.string())).to_numpy(zero_copy_only=False).astype(np.int64) + 1
+        self.place = np.empty(len(found), np.int64)
+        self.place[np.argsort(~plain, kind="stable")] = np.arange(len(found))
 
 
 class Vocabulary:
@@ -55,37 +70,32 @@ class Vocabulary:
         self.encode, self.token_bytes = encode, token_bytes
         self.sizes = np.fromiter(map(len, token_bytes), np.int64, len(token_bytes))
 
-    def tokens(self, found: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def tokens(self, stretches: Stretches) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Ids of all stretches, the offsets of each one's ids, and whether their bytes give it back."""
-        # White space at an edge would join that of a neighbour, so such stretches stay alone.
-        plain = np.fromiter((s != "" and not s[0].isspace() and s[-1] != " " for s in found), bool, len(found))
-        joined, order = np.flatnonzero(plain), np.argsort(~plain, kind="stable")
-        groups = [joined[k : k + JOINED].tolist() for k in range(0, len(joined), JOINED)] + [[k] for k in np.flatnonzero(~plain).tolist()]
-        ids, counts, exact = [], [], np.ones(len(found), bool)
-        for first in range(0, len(groups), TEXTS):
-            some = [[found[k] for k in g] for g in groups[first : first + TEXTS]]
-            for at, group, encoded in zip(groups[first : first + TEXTS], some, self.encode([" ".join(g) for g in some]), strict=True):
-                if self._spell(encoded) == b"".join(b" " + s.encode() for s in group):
+        ids, counts, exact = [], [], np.ones(len(stretches.found), bool)
+        for first in range(0, len(stretches.groups), TEXTS):
+            texts = stretches.texts[first : first + TEXTS]
+            for group, text, encoded in zip(stretches.groups[first : first + TEXTS], texts, self.encode(texts), strict=True):
+                if self._spell(encoded) == b" " + text.encode():
                     # Tokens never reach over the start of a stretch, so their ends tell whose they are.
-                    edges = np.cumsum([len(s.encode()) + 1 for s in group])
-                    counts.append(np.diff(np.searchsorted(np.cumsum(self.sizes[encoded]), edges, side="right"), prepend=0))
                     ids.append(np.array(encoded, np.int32))
+                    ends = np.searchsorted(np.cumsum(self.sizes[ids[-1]]), np.cumsum(stretches.sizes[group]), side="right")
+                    counts.append(np.diff(ends, prepend=0))
                     continue
-                alone = self.encode(group)
+                found = [stretches.found[k] for k in group.tolist()]
+                alone = self.encode(found)
                 counts.append(np.array([len(a) for a in alone], np.int64))
                 ids += [np.array(a, np.int32) for a in alone]
-                exact[at] = [self._spell(a) == b" " + s.encode() for a, s in zip(alone, group, strict=True)]
+                exact[group] = [self._spell(a) == b" " + s.encode() for a, s in zip(alone, found, strict=True)]
         ends = np.append(0, np.cumsum(np.concatenate(counts) if counts else [])).astype(np.int64)
-        back = np.empty(len(found), np.int64)
-        back[order] = np.arange(len(found))
-        return *gather_ragged(np.concatenate([np.zeros(0, np.int32), *ids]), ends, back), exact
+        return *gather_ragged(np.concatenate([np.zeros(0, np.int32), *ids]), ends, stretches.place), exact
 
     def _spell(self, ids: list[int]) -> bytes:
         return b"".join(map(self.token_bytes.__getitem__, ids))
 
     def encode_texts(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text."""
-        codes, offsets, found = stretches(pa.array(texts, pa.string()))
+        codes, offsets, found = split_texts(pa.array(texts, pa.string()))
         ids, ends, _ = self.tokens(found)
         ids, ends = gather_ragged(ids, ends, codes)
         return np.split(ids, ends[offsets[1:-1]])

@@ -17,12 +17,12 @@ from pyspark.sql import functions as F
 
 from gambit.llm.fragments import ID_LIMIT, NO_GROUPS, NO_TOKENS, Fragment, Tokens, close, close_rows, compose, fragment
 from gambit.llm.key_totals import join_totals
-from gambit.llm.spaced_text import Vocabulary, byte_vocabulary, piece_vocabulary, read_file, stretches
+from gambit.llm.spaced_text import Vocabulary, byte_vocabulary, piece_vocabulary, read_file, split_texts
 from gambit.llm.text_batches import gather_ragged, text_slices
 from gambit.session import stage
 
 #: Text bytes handled at once.
-ALIGN_BYTES = 4 << 20
+ALIGN_BYTES = 3 << 19
 #: Longer texts are cut into ranges of so many characters, which separate tasks align.
 RANGE_CHARS = 1 << 16
 #: Fragments that one step composes. No text has more than 2^15 such ranges, so two steps compose any.
@@ -37,7 +37,7 @@ ALIGNED = "row long, doc_id long, n_a long, n_b long, n_groups long, groups stri
 
 def _align_texts(a: Vocabulary, b: Vocabulary, texts: pa.Array) -> pa.Table:
     """Counts, groups and links of whole texts; none for those that their tokens don't spell."""
-    codes, offsets, found = stretches(texts)
+    codes, offsets, found = split_texts(texts)
     (a_ids, a_ends, a_exact), (b_ids, b_ends, b_exact) = a.tokens(found), b.tokens(found)
     wrong = np.add.reduceat((~(a_exact & b_exact))[codes].astype(np.int64), offsets[:-1]) > 0
     used = ~wrong & (pc.binary_length(texts).to_numpy(zero_copy_only=False) > 0)
