@@ -23,7 +23,7 @@ from gambit.llm.repeated_passages import without_repeats
 from gambit.llm.token_alignment import align_documents, rate_links
 from gambit.llm.token_counts import count_tokens
 from gambit.llm.toxicity import fit_toxicity, score_toxicity
-from gambit.session import checkpoint_root, stage
+from gambit.session import new_run_folder, stage
 
 #: A document belongs to one of so many folds by the crc32 of its id; the first is held out.
 FOLDS = 5
@@ -110,13 +110,14 @@ def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
     return rate_links(stored).select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
 
 
-def token_counts(spark: SparkSession, folder: str) -> DataFrame:
+def token_counts(spark: SparkSession, folder: str, cache: str | None = None) -> DataFrame:
     """For each document, its number of tokens, and whether it is longer than a model reads at once.
 
-    The counts are cached in the shared folder of the cluster, so that later runs encode new texts only.
+    With a folder for the ``cache``, later runs encode new texts only. Without one, each run starts anew.
     """
+    cache = cache or new_run_folder(spark, "token_counts")
     docs = _read(spark, folder, "documents").select("doc_id", "text", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"))
-    counted = count_tokens(docs, _tokenizer("piece_bpe_32k.model"), f"{checkpoint_root(spark)}/gambit/token_counts")
+    counted = count_tokens(docs, _tokenizer("piece_bpe_32k.model"), cache)
     return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"))
 
 

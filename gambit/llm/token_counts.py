@@ -12,13 +12,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gambit.llm.key_totals import join_totals
-from gambit.llm.spaced_text import piece_vocabulary, read_file, stretches
+from gambit.llm.spaced_text import piece_vocabulary, read_file, split_texts
 from gambit.llm.text_batches import text_slices
 from gambit.session import stage
 from gambit.sources.tables import read_stored
 
 #: Text bytes counted at once.
-COUNT_BYTES = 4 << 20
+COUNT_BYTES = 2 << 20
 #: Missing texts up to this number are looked up by broadcasting their digests, 32 bytes each.
 BROADCAST_MISSES = 1 << 18
 #: Texts with at least one in so many of all rows are broadcast with their counts.
@@ -54,7 +54,7 @@ def count_texts(texts: DataFrame, model: bytes) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, limit=COUNT_BYTES):
-            codes, offsets, found = stretches(batch.column("text"))
+            codes, offsets, found = split_texts(batch.column("text"))
             _, ends, _ = piece_vocabulary(shared.value).tokens(found)
             n_tokens = np.add.reduceat(np.diff(ends)[codes], offsets[:-1])
             yield pa.RecordBatch.from_arrays([batch.column("digest"), pa.array(n_tokens, pa.int64())], ["digest", "n_tokens"])
