@@ -31,6 +31,27 @@ def game_partials(raw: DataFrame) -> DataFrame:
     )
 
 
+def side_totals(raw: DataFrame) -> DataFrame:
+    """Partials per game, colour and player, from which all statistics and summaries follow.
+
+    A single aggregation without distinct counts, so a stream can keep it as its state. Header
+    rows form the side without colour and player. Its rows are partials for the functions below
+    and for ``history.merge_partials``.
+    """
+    complete = F.col("wc").isNotNull() & F.col("bc").isNotNull()
+    return raw.groupBy("game_id", "color", "player").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count("last_move").alias("n_moves"),
+        F.sum("wc").alias("sum_wc"), F.count("wc").alias("n_wc"),
+        F.sum("bc").alias("sum_bc"), F.count("bc").alias("n_bc"),
+        F.count_if(F.col("winner") == F.col("player")).alias("wins"),
+        F.max(_ordered(["status"], F.col("status").isNotNull())).alias("last_status"),
+        F.max(_ordered(["winner"], F.col("winner").isNotNull())).alias("last_winner"),
+        F.min(_ordered(["wc", "bc"], complete)).alias("first_clock"),
+        F.max(_ordered(["wc", "bc"], complete)).alias("last_clock"),
+    )
+
+
 def merge_game_partials(*parts: DataFrame) -> DataFrame:
     union = parts[0]
     for p in parts[1:]:

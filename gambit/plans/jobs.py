@@ -26,8 +26,8 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def append_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Store ``df`` as batch ``batch_id`` of the table at ``path``.
+def append_batch(df: DataFrame, path: str, batch_id: int, within: tuple[str, ...] = ()) -> None:
+    """Store ``df`` as batch ``batch_id`` of the table at ``path``, in the partitions ``within``.
 
     Each batch is its own partition and is written with dynamic partition
     overwrite, so writing the same batch again replaces it instead of adding it
@@ -37,7 +37,7 @@ def append_batch(df: DataFrame, path: str, batch_id: int) -> None:
         df.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BATCH_COLUMN)
+        .partitionBy(*within, BATCH_COLUMN)
         .parquet(path)
     )
 

@@ -57,6 +57,11 @@ def _file_system(spark: SparkSession, folder: str):
     return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
 
 
+def folder_exists(spark: SparkSession, folder: str) -> bool:
+    files, path = _file_system(spark, folder)
+    return files.exists(path)
+
+
 def delete_folder(spark: SparkSession, folder: str) -> None:
     """Delete a folder that the caller has written itself."""
     files, path = _file_system(spark, folder)

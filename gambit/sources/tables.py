@@ -25,10 +25,13 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def read_stored(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
-    """A table that a job has written; empty if it hasn't had anything to write yet."""
+def read_stored(spark: SparkSession, path: str, schema: str | StructType, base: str | None = None) -> DataFrame:
+    """A table that a job has written; empty if it hasn't had anything to write yet.
+
+    ``path`` may be a pattern of partitions of the table at ``base``; only these are listed then.
+    """
     try:
-        return spark.read.schema(schema).parquet(path)
+        return spark.read.schema(schema).options(**({"basePath": base} if base else {})).parquet(path)
     except AnalysisException:
         fields = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).fields
         # A filter that never holds lets the optimizer drop all work on the empty table.

@@ -3,13 +3,13 @@ archive and the featured game of channel listings."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gambit.operators import archive as A
 from gambit.operators.featured import featured_game
-from gambit.streaming.batches import MergedTable
+from gambit.sources.tables import read_stored
 from gambit.streaming.feed_stream import DEFAULT_TRIGGER
 
 
@@ -44,28 +44,30 @@ def start_featured_stream(
     return writer.start(f"{root}/featured")
 
 
-ARCHIVE_ENTRY_SCHEMA = "game_id string, entries array<struct<feed_id: bigint, seq: bigint, value: string>>"
+ARCHIVE_ENTRY_SCHEMA = "game_id string, entries array<struct<feed_id: bigint, seq: bigint, value: string>>, bucket int"
 
 
-def _merge_entries(rows: DataFrame) -> DataFrame:
-    """One row per game with its entries in (feed_id, seq) order; copies of a position are one entry."""
-    entries = F.array_sort(F.array_distinct(F.flatten(F.collect_list("entries"))))
-    return rows.groupBy("game_id").agg(entries.alias("entries"))
-
-
-def game_archive(root: str) -> MergedTable:
-    """The per-game archive at ``root``, to which batches of messages are added."""
-    return MergedTable(f"{root}/per_game", ARCHIVE_ENTRY_SCHEMA, _merge_entries)
+def merge_into_archive(keyed: DataFrame, path: str, buckets: int = A.DEFAULT_BUCKETS) -> None:
+    """Merge keyed messages into the per-game archive at ``path``, a row for each game.
 
+    Games new to the archive are created, known ones get the new messages in (feed_id, seq)
+    order. A position already stored is not added again, so applying a batch twice changes
+    nothing. Only the buckets of the games in the batch are read and replaced, once all of the
+    new rows are written.
+    """
+    incoming = A.with_bucket(keyed, buckets).groupBy("bucket", "game_id").agg(
+        F.collect_set(F.struct("feed_id", "seq", "value")).alias("entries")
+    )
+    touched = [r.bucket for r in incoming.select("bucket").distinct().collect()]
+    known = read_archive(keyed.sparkSession, path).where(F.col("bucket").isin(touched))
+    entries = F.array_sort(F.array_distinct(F.flatten(F.collect_list("entries"))))
+    merged = known.unionByName(incoming).groupBy("bucket", "game_id").agg(entries.alias("entries"))
+    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path)
 
-def merge_into_archive(keyed: DataFrame, archive: MergedTable, batch_id: int) -> DataFrame:
-    """Merge a batch of keyed messages into the stored per-game archive; returns it merged.
 
-    Games new to the archive are created, known ones get the new messages. A position already
-    stored is not added again, so applying a batch twice changes nothing.
-    """
-    incoming = keyed.groupBy("game_id").agg(F.collect_set(F.struct("feed_id", "seq", "value")).alias("entries"))
-    return archive.add(incoming, batch_id)
+def read_archive(spark: SparkSession, path: str) -> DataFrame:
+    """The per-game archive at ``path``."""
+    return read_stored(spark, path, ARCHIVE_ENTRY_SCHEMA)
 
 
 def archive_rows(per_game: DataFrame) -> DataFrame:

@@ -8,8 +8,6 @@ stay and are ignored.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,9 +15,6 @@ from gambit.plans.jobs import BATCH_COLUMN, append_batch
 from gambit.session import delete_folder
 from gambit.sources.tables import read_stored
 
-#: Batches whose changes are merged on read before they are stored merged.
-COMPACT_EVERY = 16
-
 
 class BatchTable:
     """A table at ``path`` with one part for each micro-batch."""
@@ -50,35 +45,3 @@ class BatchTable:
         for batch in [b for b in self._written if b < before]:
             delete_folder(spark, f"{self.path}/{BATCH_COLUMN}={batch}")
             self._written.remove(batch)
-
-
-class MergedTable:
-    """Partial results to which each micro-batch adds.
-
-    A batch stores its own rows only. After every ``compact_every`` batches the merged rows are stored
-    too; readers merge the latest of these with what came after it.
-    """
-
-    def __init__(self, path: str, schema: str, merge: Callable[[DataFrame], DataFrame], compact_every: int = COMPACT_EVERY) -> None:
-        self.changes, self.merged = BatchTable(f"{path}/changes", schema), BatchTable(f"{path}/merged", schema)
-        self.merge, self.compact_every = merge, compact_every
-
-    def _after(self, spark: SparkSession, base: int, batch_id: int) -> DataFrame:
-        rows = self.merged.read(spark, base - 1, base).unionByName(self.changes.read(spark, base, batch_id))
-        return self.merge(rows.drop(BATCH_COLUMN))
-
-    def read(self, spark: SparkSession, batch_id: int = (1 << 62)) -> DataFrame:
-        """The merged rows after batch ``batch_id``."""
-        return self._after(spark, self.merged.latest(spark, batch_id + 1), batch_id)
-
-    def add(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Store a batch's rows; returns the merged rows after it."""
-        spark = rows.sparkSession
-        base = self.merged.latest(spark, batch_id)
-        # That this batch runs means that all earlier ones are committed.
-        self.changes.drop(spark, base + 1)
-        self.merged.drop(spark, base)
-        self.changes.write(rows, batch_id)
-        if sum(base < b <= batch_id for b in self.changes.batches(spark)) >= self.compact_every:
-            self.merged.write(self._after(spark, base, batch_id), batch_id)
-        return self.read(spark, batch_id)

@@ -93,15 +93,12 @@ def incremental_game_archive(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the feed's keyed messages into an initially empty per-game archive,
     one micro-batch at a time."""
     root = new_run_folder(spark, "incremental_archive")
-    archive = AS.game_archive(root)
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        AS.merge_into_archive(A.keyed_messages(batch), archive, batch_id)
+        AS.merge_into_archive(A.keyed_messages(batch), f"{root}/per_game")
 
     q = feed_stream(spark, folder).writeStream.foreachBatch(run).option(
         "checkpointLocation", f"{root}/_checkpoint"
     ).trigger(availableNow=True).start()
     _run(q)
-    return AS.archive_rows(archive.read(spark))
+    return AS.archive_rows(AS.read_archive(spark, f"{root}/per_game"))

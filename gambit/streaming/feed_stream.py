@@ -1,10 +1,12 @@
 """Structured Streaming jobs over the message feed.
 
 Each micro-batch is attributed with the same span scan as the batch job, seeded
-by the context of each live feed (see ``feed_state``). State and outputs are stored per batch id and written with dynamic
-partition overwrite, so a micro-batch that is run again after a failure reads
-the state before it and replaces its own outputs: nothing is written twice and
-nothing is lost. Offsets live in the query's own checkpoint.
+by the context of each live feed (see ``feed_state``). State and outputs are stored per batch id.
+A micro-batch that is run again after a failure reads the state before it and keeps the rows it had
+already stored: nothing is written twice and nothing is lost. Offsets live in the query's own checkpoint.
+
+Statistics come from a second query, a streaming aggregation over the stored rows, whose state
+Spark keeps. It publishes its tables after every micro-batch with new rows.
 
 Within a feed, messages must arrive in ``seq`` order across micro-batches (as
 on a topic partition); a copy of a position that arrives after the position
@@ -23,8 +25,8 @@ from gambit.operators import feed as FD
 from gambit.operators import history as H
 from gambit.operators import partials as P
 from gambit.plans.jobs import BATCH_COLUMN, RAW_DATA_SCHEMA, append_batch, write_table
+from gambit.session import folder_exists
 from gambit.sources.tables import read_stored
-from gambit.streaming.batches import MergedTable
 from gambit.streaming.feed_state import FeedState
 
 ENVELOPE_SCHEMA = "feed_id bigint, seq bigint, ts timestamp_ntz, value string"
@@ -58,12 +60,12 @@ def attribute_batch(
     # Messages of every kind show that a feed is live.
     att, new_state = FD.attribute_with_state(batch, state.before(batch, batch_id), chunk_span, keep_all=True)
     rows_path = f"{root}/raw_data"
-    append_batch(FD.raw_data_from_attributed(att.where("kind IS NOT NULL")), rows_path, batch_id)
+    # The partition of a batch appears at once, by a rename. Queries that follow the table may have read it.
+    if not folder_exists(spark, f"{rows_path}/{BATCH_COLUMN}={batch_id}"):
+        append_batch(FD.raw_data_from_attributed(att.where("kind IS NOT NULL")), rows_path, batch_id)
     state.store(new_state, batch_id)
-    return (
-        spark.read.schema(f"{RAW_DATA_SCHEMA}, {BATCH_COLUMN} bigint").parquet(rows_path)
-        .where(F.col(BATCH_COLUMN) == batch_id).drop(BATCH_COLUMN)
-    )
+    rows = read_stored(spark, rows_path, f"{RAW_DATA_SCHEMA}, {BATCH_COLUMN} bigint")
+    return rows.where(F.col(BATCH_COLUMN) == batch_id).drop(BATCH_COLUMN)
 
 
 def start_enrich_stream(
@@ -87,63 +89,73 @@ def read_raw_data(spark: SparkSession, root: str) -> DataFrame:
 
 
 CYCLE_SCHEMA = "rows_added bigint"
-GAME_PARTIALS_SCHEMA = (
-    "game_id string, n_moves bigint, last_status struct<f: bigint, s: bigint, status: string>, "
-    "last_winner struct<f: bigint, s: bigint, winner: string>, "
-    "first_clock struct<f: bigint, s: bigint, wc: double, bc: double>, "
-    "last_clock struct<f: bigint, s: bigint, wc: double, bc: double>"
-)
-PLAYER_PARTIALS_SCHEMA = (
-    "player string, game_id string, n_moves bigint, sum_wc double, n_wc bigint, "
-    "sum_bc double, n_bc bigint, wins bigint"
-)
-SEAT_PARTIALS_SCHEMA = "game_id string, color string, player string, n bigint"
 
 
-def game_table(root: str) -> MergedTable:
-    return MergedTable(f"{root}/game_partials", GAME_PARTIALS_SCHEMA, P.merge_game_partials)
+def _follow_history(
+    spark: SparkSession, root: str, name: str, publish: Callable[[DataFrame], None], trigger: str | None, available_now: bool
+) -> StreamingQuery:
+    """Aggregate ``<root>/raw_data`` as it grows, and publish from the totals after each micro-batch with new rows."""
+    # The pattern leaves out rows still being written, and lets the stream start before its table exists.
+    rows = stream_parquet(spark, f"{root}/raw_data/{BATCH_COLUMN}=*", RAW_DATA_SCHEMA)
 
+    def run(totals: DataFrame, batch_id: int) -> None:
+        # Stored once, since every read of the frame itself would aggregate again.
+        publish(write_table(totals, f"{root}/{name}_totals"))
 
-def start_refresh_stats_stream(
-    envelope: DataFrame, root: str, trigger: str | None = DEFAULT_TRIGGER, available_now: bool = False,
-    chunk_span: int = FD.DEFAULT_CHUNK_SPAN,
+    writer = P.side_totals(rows).writeStream.outputMode("complete").foreachBatch(run).option("checkpointLocation", f"{root}/_{name}")
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger or DEFAULT_TRIGGER)
+    return writer.start()
+
+
+def _refresh(
+    envelope: DataFrame, root: str, name: str, publish: Callable[[DataFrame], None], trigger: str | None, available_now: bool, chunk_span: int
 ) -> StreamingQuery:
-    """Each non-empty cycle: append the new attributed rows to ``raw_data``,
-    republish ``player_stats`` and ``game_stats`` over all history from merged
-    partials, and log the rows added. Cycles without new rows publish nothing."""
-    state, games = FeedState(root), game_table(root)
-    players = MergedTable(f"{root}/player_partials", PLAYER_PARTIALS_SCHEMA, H.merge_partials)
+    state = FeedState(root)
 
     def run(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        spark = batch.sparkSession
-        rows = attribute_batch(batch, batch_id, root, chunk_span, state)
-        added = rows.count()
-        if not added:
-            return
-        append_batch(spark.createDataFrame([(added,)], CYCLE_SCHEMA), f"{root}/cycles", batch_id)
-        write_table(H.player_stats_from_partials(players.add(H.player_partials(rows), batch_id)), f"{root}/player_stats")
-        write_table(P.game_stats_from_partials(games.add(P.game_partials(rows), batch_id)), f"{root}/game_stats")
-        print(f"cycle {batch_id}: {added} rows added to raw_data")
+        added = attribute_batch(batch, batch_id, root, chunk_span, state).count()
+        if added:
+            append_batch(batch.sparkSession.createDataFrame([(added,)], CYCLE_SCHEMA), f"{root}/cycles", batch_id)
+            print(f"cycle {batch_id}: {added} rows added to raw_data")
 
-    return _start(envelope, run, f"{root}/_checkpoint", trigger, available_now)
+    attribution = _start(envelope, run, f"{root}/_checkpoint", trigger, available_now)
+    if available_now:
+        attribution.awaitTermination()
+    return _follow_history(envelope.sparkSession, root, name, publish, trigger, available_now)
+
+
+def start_refresh_stats_stream(
+    envelope: DataFrame, root: str, trigger: str | None = DEFAULT_TRIGGER, available_now: bool = False,
+    chunk_span: int = FD.DEFAULT_CHUNK_SPAN,
+) -> StreamingQuery:
+    """Append new attributed rows to ``<root>/raw_data``, logging how many in ``<root>/cycles``, and
+    republish ``player_stats`` and ``game_stats`` over all history whenever there are any.
+
+    Two queries run side by side; the one that publishes is returned. With ``available_now`` it
+    starts once all messages are attributed.
+    """
+
+    def publish(totals: DataFrame) -> None:
+        players = H.merge_partials(totals.where("player IS NOT NULL"))
+        write_table(H.player_stats_from_partials(players), f"{root}/player_stats")
+        games = P.merge_game_partials(totals.where("game_id IS NOT NULL"))
+        write_table(P.game_stats_from_partials(games), f"{root}/game_stats")
+
+    return _refresh(envelope, root, "statistics", publish, trigger, available_now, chunk_span)
 
 
 def start_game_summary_stream(
     envelope: DataFrame, root: str, trigger: str | None = DEFAULT_TRIGGER, available_now: bool = False,
     chunk_span: int = FD.DEFAULT_CHUNK_SPAN,
 ) -> StreamingQuery:
-    """Keep ``<root>/summary`` equal to the batch game summary of all messages so
-    far, republished after each non-empty micro-batch from game and seat partials."""
-    state, games = FeedState(root), game_table(root)
-    seats = MergedTable(f"{root}/seat_partials", SEAT_PARTIALS_SCHEMA, P.merge_seat_partials)
+    """Keep ``<root>/summary`` equal to the batch game summary of all messages so far; runs like
+    ``start_refresh_stats_stream``."""
 
-    def run(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        rows = attribute_batch(batch, batch_id, root, chunk_span, state)
-        summary = P.summary_from_partials(games.add(P.game_partials(rows), batch_id), seats.add(P.seat_partials(rows), batch_id))
-        write_table(summary, f"{root}/summary")
+    def publish(totals: DataFrame) -> None:
+        games = totals.where("game_id IS NOT NULL")
+        seats = P.merge_seat_partials(games.where("color IS NOT NULL AND player IS NOT NULL"))
+        write_table(P.summary_from_partials(P.merge_game_partials(games), seats), f"{root}/summary")
 
-    return _start(envelope, run, f"{root}/_checkpoint", trigger, available_now)
+    return _refresh(envelope, root, "summaries", publish, trigger, available_now, chunk_span)

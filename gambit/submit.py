@@ -39,7 +39,9 @@ def main(arguments: list[str] | None = None) -> None:
             messages = stream_parquet(spark, given.feed, ENVELOPE_SCHEMA)
         else:
             messages = ingest_landed_captures(stream_parquet(spark, given.captures, CAPTURE_SCHEMA))
-        start_refresh_stats_stream(messages, given.out, given.every, available_now=given.once).awaitTermination()
+        query = start_refresh_stats_stream(messages, given.out, given.every, available_now=given.once)
+        # Without an end, the job fails as soon as one of its queries does.
+        query.awaitTermination() if given.once else spark.streams.awaitAnyTermination()
 
 
 if __name__ == "__main__":

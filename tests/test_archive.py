@@ -76,11 +76,19 @@ def test_incremental_merge_equals_whole_and_is_idempotent(spark, odd, scratch):
     env = spark.read.parquet(f"{odd}/feed_messages.parquet")
     whole = {r.game_id: list(r.records) for r in A.archive_games(A.keyed_messages(env)).collect()}
     parts = [env.where(F.col("feed_id") % 3 == i) for i in range(3)]
-    archive = AS.game_archive(scratch)
-    for b, part in enumerate(parts):
-        per_game = AS.merge_into_archive(A.keyed_messages(part), archive, b)
+    path = f"{scratch}/per_game"
     # Applying the last batch again changes nothing.
-    again = AS.merge_into_archive(A.keyed_messages(parts[-1]), archive, 3)
-    for stored in (per_game, again):
-        got = {r.game_id: list(r.records) for r in AS.archive_rows(stored).collect()}
-        assert got == whole
+    for part in [*parts, parts[-1]]:
+        AS.merge_into_archive(A.keyed_messages(part), path, buckets=8)
+    got = {r.game_id: list(r.records) for r in AS.archive_rows(AS.read_archive(spark, path)).collect()}
+    assert got == whole
+
+
+def test_a_merge_replaces_only_the_buckets_of_its_games(spark, scratch):
+    path = f"{scratch}/per_game"
+    AS.merge_into_archive(A.keyed_messages(envelope(spark, [f'{{"id":"g{i}"}}' for i in range(20)])), path, buckets=8)
+    before = set(AS.read_archive(spark, path).inputFiles())
+    AS.merge_into_archive(A.keyed_messages(envelope(spark, ['{"id":"g3"}'], feed_id=2)), path, buckets=8)
+    after = AS.read_archive(spark, path)
+    assert {r.game_id: r.n_records for r in AS.archive_rows(after).collect()} == {f"g{i}": 1 + (i == 3) for i in range(20)}
+    assert len({f.split("/")[-2] for f in set(after.inputFiles()) - before}) == 1

@@ -1,4 +1,4 @@
-"""Tables that streams keep: sizes, reruns, deletion of old parts, and expiry of feeds."""
+"""Tables that streams keep: sizes, deletion of old parts, and expiry of feeds."""
 
 from __future__ import annotations
 
@@ -11,40 +11,24 @@ from conftest import ENVELOPE
 from gambit import catalog
 from gambit.streaming import catalog as streams
 from gambit.streaming import feed_stream as FS
-from gambit.streaming.batches import MergedTable
 from gambit.streaming.feed_state import FeedState, next_moves
 from gambit.submit import main
 
 
-def _add(rows):
-    return rows.groupBy("k").sum("n").toDF("k", "n")
-
-
-def test_batches_store_their_own_rows_and_old_parts_go(spark, scratch):
-    table = MergedTable(scratch, "k bigint, n bigint", _add, compact_every=3)
-    for batch in range(8):
-        rows = spark.createDataFrame([(batch % 2, 1)], "k bigint, n bigint")
-        table.add(rows, batch)
-        merged = table.add(rows, batch)  # a batch that runs again replaces its rows
-        assert dict(map(tuple, merged.collect())) == {k: n for k, n in ((0, batch // 2 + 1), (1, (batch + 1) // 2)) if n}
-        assert table.changes.read(spark, batch - 1, batch).count() == 1
-    assert table.merged.batches(spark) == [5]
-    assert table.changes.batches(spark) == [6, 7]
-    again = MergedTable(scratch, "k bigint, n bigint", _add, compact_every=3)
-    assert dict(map(tuple, again.read(spark).collect())) == {0: 4, 1: 4}
-
-
 def _header(game, status):
     players = {side: {"user": {"name": f"{game}-{side}"}, "rating": 1500} for side in ("white", "black")}
     return json.dumps({"id": game, "status": {"name": status}, "players": players})
 
 
-def test_expired_feeds_leave_the_state_and_come_back(spark, scratch):
+def test_expired_feeds_leave_the_state_and_come_back(spark, scratch, monkeypatch):
     start, move = datetime(2026, 1, 1), '{"fen":"f","lm":"e2e4"}'
+    read, reads = FeedState.read_expired, []
+    monkeypatch.setattr(FeedState, "read_expired", lambda *given: reads.append(given[-1]) or read(*given))
     batches = [
         [(1, 1, 0, _header("ended", "mate")), (2, 1, 0, _header("open", "started")), (2, 2, 0, move), (3, 1, None, move), (6, 1, 0, "{}")],
         [(4, 1, 2, _header("later", "started"))],
         [(1, 2, 3, move)],
+        [(1, 3, 3, move), (4, 2, 3, move)],
         [(5, 1, 30, "{}")],
     ]
     state, kept, rows = FeedState(scratch), [], []
@@ -57,7 +41,9 @@ def test_expired_feeds_leave_the_state_and_come_back(spark, scratch):
     assert kept[0] == {1: ("ended", "white", "ended-white"), 2: open_game, 3: cut}
     assert kept[1] == {2: open_game, 3: cut, 4: later}
     assert kept[2] == {1: ("ended", "black", "ended-black"), 2: open_game, 3: cut, 4: later}
-    assert kept[3] == {3: cut}
+    assert kept[3] == {1: ("ended", "white", "ended-white"), 2: open_game, 3: cut, 4: ("later", "black", "later-black")}
+    assert kept[4] == {3: cut}
+    assert reads == [0, 1, 2, 4]  # a batch of live feeds only reads no expired context
     assert len(state.live.batches(spark)) == 2
     got = {(r.feed_id, r.seq): (r.game_id, r.player) for r in FS.read_raw_data(spark, scratch).collect()}
     assert got == {(r["feed_id"], r["seq"]): (r["game_id"], r["player"]) for r in B.enrich(rows)}

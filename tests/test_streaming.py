@@ -74,6 +74,28 @@ def test_rerun_of_a_batch_writes_nothing_twice(spark, split_input, scratch):
     assert FS.read_raw_data(spark, scratch).count() == FD.enrich_feed(batch).count()
 
 
+def test_statistics_resume_halfway(spark, split_input, scratch, monkeypatch):
+    env, path = split_input
+    publish = FS.write_table
+
+    def fail_once(rows, table):
+        if table.endswith("game_stats"):
+            raise RuntimeError("stopped on purpose")
+        return publish(rows, table)
+
+    first = spark.read.parquet(f"{path}/part=000").unionByName(spark.read.parquet(f"{path}/part=001"))
+    FS.attribute_batch(first, 0, scratch)
+    monkeypatch.setattr(FS, "write_table", fail_once)
+    with pytest.raises(StreamingQueryException, match="stopped on purpose"):
+        FS.start_refresh_stats_stream(_stream(spark, path).where("seq < 0"), scratch, available_now=True).awaitTermination()
+    monkeypatch.undo()
+    FS.attribute_batch(first, 0, scratch)  # its rows may have been read, so they stay as they are
+    rest = env.join(first.select("feed_id", "seq").distinct(), ["feed_id", "seq"], "left_anti").select(env.columns)
+    FS.attribute_batch(rest, 1, scratch)
+    FS.start_refresh_stats_stream(_stream(spark, path).where("seq < 0"), scratch, available_now=True).awaitTermination()
+    assert _rows(spark.read.parquet(f"{scratch}/game_stats")) == _rows(S.game_stats(FD.enrich_feed(env)))
+
+
 def test_refresh_stats_stream_equals_batch(spark, split_input, scratch):
     env, path = split_input
     q = FS.start_refresh_stats_stream(_stream(spark, path), scratch, available_now=True)
