@@ -9,6 +9,11 @@ over that table; copies of a position, wherever they were appended, count once.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from urllib.parse import quote
+
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -110,14 +115,38 @@ def game_documents(archive: DataFrame) -> DataFrame:
     )
 
 
-def export_game_files(documents: DataFrame, root: str) -> None:
-    """Write one file per game, in a folder named after its id; only games
-    present in ``documents`` are replaced."""
-    (
-        documents.select("game_id", "document")
-        .repartition("game_id")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("game_id")
-        .text(root)
-    )
+def game_file(game_id: str) -> str:
+    """The name of a game's file: its id, with signs that a path can't hold written as %XX."""
+    return f"{quote(game_id, safe='')}.json"
+
+
+def export_game_files(documents: DataFrame, root: str) -> DataFrame:
+    """Write each game's document to a file of its own in the folder ``root``, named after the game.
+
+    A file is replaced only if its game has changed, and files of games that aren't in
+    ``documents`` stay. Tasks write the files themselves, so ``root`` must be a path or address
+    that every executor can reach. Returns ``game_id`` and ``written`` for each game, read from
+    the written list of them at ``<root>/_games``. A task that runs again finds its files as they should be.
+    """
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, folder = fs.FileSystem.from_uri(root) if "://" in root else (fs.LocalFileSystem(), root.removeprefix("file:"))
+        files.create_dir(folder, recursive=True)
+        for batch in batches:
+            changed = []
+            for game_id, document in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                path, content = f"{folder}/{game_file(game_id)}", document.encode()
+                found = files.get_file_info(path)
+                same = found.type == fs.FileType.File and found.size == len(content)
+                if same:
+                    with files.open_input_stream(path) as stream:
+                        same = stream.read() == content
+                if not same:
+                    with files.open_output_stream(path) as stream:
+                        stream.write(content)
+                changed.append(not same)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(changed, pa.bool_())], ["game_id", "written"])
+
+    games = documents.select("game_id", "document").mapInArrow(write, "game_id string, written boolean")
+    games.write.mode("overwrite").parquet(f"{root}/_games")
+    return documents.sparkSession.read.parquet(f"{root}/_games")

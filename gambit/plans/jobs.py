@@ -79,7 +79,7 @@ def refresh_with_stored_history(report_history: DataFrame, feed_rows: DataFrame,
 
 def enrich_feed_job(envelope: DataFrame, root: str, chunk_span: int = FD.DEFAULT_CHUNK_SPAN) -> dict[str, DataFrame]:
     """Attribute a message log into ``raw_data``, and keep the dropped messages,
-    with their reason, in ``quarantine``; returns both plus drop counts."""
+    with their reason, in ``quarantine``, and their number for each reason in ``dropped``; returns all three."""
     # One decode and one shuffle serve both outputs: every position is
     # attributed, and the text is kept only for the messages that are dropped.
     att = FD.attributed_messages(envelope, chunk_span, keep_all=True, extra=("is_object", "bad_value"))
@@ -89,7 +89,7 @@ def enrich_feed_job(envelope: DataFrame, root: str, chunk_span: int = FD.DEFAULT
         "feed_id", "seq", "ts", F.col("bad_value").alias("value"), reason.alias("reason")
     )
     quarantined = write_table(bad, f"{root}/quarantine")
-    return {"raw_data": raw, "quarantine": quarantined, "dropped": Q.quarantine_counts(quarantined)}
+    return {"raw_data": raw, "quarantine": quarantined, "dropped": write_table(Q.quarantine_counts(quarantined), f"{root}/dropped")}
 
 
 def batch_status_report(exports: DataFrame, out_root: str, work_folder: str, show: bool = True) -> dict[str, DataFrame]:

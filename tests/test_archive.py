@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -67,9 +68,20 @@ def test_export_documents_and_files(spark, scratch):
     docs = A.game_documents(A.archive_games(A.keyed_messages(env)))
     got = {r.game_id: json.loads(r.document) for r in docs.collect()}
     assert got == {"g1": [{"id": "g1"}, {"id": "g1", "status": {"name": "mate"}}], "g2": [{"id": "g2"}]}
-    A.export_game_files(docs, f"{scratch}/games")
-    files = spark.read.text(f"{scratch}/games").groupBy("game_id").count().collect()
-    assert {r.game_id: r["count"] for r in files} == {"g1": 1, "g2": 1}
+
+
+def test_a_file_for_each_game_replaced_only_when_it_changes(spark, scratch):
+    def documents(*lines):
+        return A.game_documents(A.archive_games(A.keyed_messages(envelope(spark, lines))))
+
+    folder = Path(scratch) / "games"
+    games = ['{"id":"g1"}', '{"id":"G1"}', '{"id":"a/b é"}']
+    assert A.export_game_files(documents(*games), str(folder)).where("written").count() == 3
+    names = {p.name: json.loads(p.read_text("utf-8")) for p in folder.glob("*.json")}
+    assert names == {"g1.json": [{"id": "g1"}], "G1.json": [{"id": "G1"}], "a%2Fb%20%C3%A9.json": [{"id": "a/b é"}]}
+    again = A.export_game_files(documents('{"id":"g1"}', '{"id":"G1","n":1}', '{"id":"new"}'), f"file://{folder}")
+    assert {r.game_id: r.written for r in again.collect()} == {"g1": False, "G1": True, "new": True}
+    assert len(list(folder.glob("*.json"))) == 4 and json.loads((folder / "G1.json").read_text()) == [{"id": "G1", "n": 1}]
 
 
 def test_incremental_merge_equals_whole_and_is_idempotent(spark, odd, scratch):

@@ -10,6 +10,7 @@ import bruteforce as B
 from conftest import envelope
 from golden import GOLDEN_FEED, GOLDEN_GAME_STATS, GOLDEN_MOVES, GOLDEN_PLAYER_STATS, GOLDEN_SUMMARY
 from gambit.operators import feed as FD
+from gambit.operators import quality as Q
 from gambit.operators import stats as S
 from gambit.operators import summary as SU
 
@@ -131,7 +132,6 @@ def test_attribution_plan_shuffles_messages_once(spark, small):
 
 
 def test_enrich_job_splits_rows_and_quarantine(spark, odd, scratch):
-    from gambit.operators import quality as Q
     from gambit.plans import jobs as J
 
     env = spark.read.parquet(f"{odd}/feed_messages.parquet")
@@ -142,3 +142,14 @@ def test_enrich_job_splits_rows_and_quarantine(spark, odd, scratch):
     assert got == sorted(tuple(r) for r in Q.quarantine_bad_messages(env).collect())
     n_positions = FD.distinct_messages(env).count()
     assert out["raw_data"].count() + out["quarantine"].count() == n_positions
+
+
+def test_enrich_job_counts_what_it_drops(spark, scratch):
+    from gambit.plans import jobs as J
+
+    # Made-up messages: two cut short, one of no kind, sent twice.
+    lines = ['{"id":"g"}', '{"id":', "[1]", '{"error":"x"}', '{"fen":"f","lm":"e2e4"}']
+    env = envelope(spark, lines)
+    J.enrich_feed_job(env.unionByName(env), scratch)
+    counted = spark.read.parquet(f"{scratch}/dropped").collect()
+    assert {r.reason: r.n_messages for r in counted} == {Q.MALFORMED: 2, Q.UNCLASSIFIED: 1}
