@@ -93,7 +93,10 @@ def mark_exact_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that stay, with all their columns; one row of each group of equal texts."""
-    alone, maybe = _split(docs)
+    """The rows of ``docs`` that stay, with all their columns; one row of each group of equal texts.
+
+    The columns travel in a struct, so they may have any names.
+    """
+    alone, maybe = _split(docs.select("doc_id", "text", F.struct("*").alias("document")))
     best = maybe.join(_best(maybe), "_digest").where(_is_best()).dropDuplicates(["_digest"])
-    return alone.select(docs.columns).union(best.select(docs.columns))
+    return alone.select("document.*").union(best.select("document.*"))

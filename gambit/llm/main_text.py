@@ -50,6 +50,8 @@ TAG_COST = 0.01
 KNOWN_WEIGHT, LEAST_WEIGHT = -2.0, -1.0
 #: What a word without such a label, and one in an element like ``nav``, counts when a labelled element is held against its surroundings.
 PLAIN_SHARE, NAMED_SHARE = 4, 0.05
+#: Known labels that the page's text itself may have around it. The others never hold it if nothing else is in the name.
+WRAPPERS = frozenset(("form", "widget", "promoted", "sponsored"))
 
 
 @dataclass(eq=False, slots=True)
@@ -89,15 +91,16 @@ def _tokens(page: str) -> Iterator[tuple[str, str, _Element]]:
 def fit_weights(pages: DataFrame, max_pages: int = 2000) -> dict[str, float]:
     """Weights of labels and tags, from pages that label their main text with an ``article`` element.
 
-    At most ``max_pages`` of such pages are read, those whose url and text have the least
-    hashes. A label's weight is the log-odds that a word under it belongs to the main text; a
-    tag's weight (key ``<name``) is the share of its uses outside. Only what several pages have
+    At most ``max_pages`` of such pages are read, those whose rows have the least hashes; only
+    hashes are sorted, not pages, and of fully equal rows one counts. A label's weight is the
+    log-odds that a word under it belongs to the main text; a tag's weight (key ``<name``) is the share of its uses outside. Only what several pages have
     counts. A known label of other matter within an article says nothing about that label, as
     articles hold forms and adverts too. Without labelled pages the result is empty, and the
     known names alone decide.
     """
-    order = F.xxhash64("html")
-    sample = pages.where("html ILIKE '%<article%'").select("html").orderBy(order).limit(max_pages)
+    labelled = pages.where("html ILIKE '%<article%'").select(F.xxhash64("*").alias("digest"), "html")
+    picked = labelled.select("digest").distinct().orderBy("digest").limit(max_pages)
+    sample = labelled.join(F.broadcast(picked), "digest").dropDuplicates(["digest"]).select("html")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -126,14 +129,16 @@ def fit_weights(pages: DataFrame, max_pages: int = 2000) -> dict[str, float]:
 
 @dataclass(eq=False, slots=True)
 class _Area:
-    """What an element with a label of other matter holds, or the page itself.
+    """What elements with the same labels of other matter hold, or the page itself.
 
-    ``plain`` counts the words that aren't in a further such element, and ``total`` all. ``value`` is 1 for an area that
-    can be main text, and else from -1 to 0.
+    ``never`` says that the labels name nothing but other matter. ``plain`` counts the words that
+    aren't in a further such element, and ``total`` all. ``value`` is 1 for an area that can be
+    main text, and else from -1 to 0.
     """
 
     outer: _Area | None = None
     share: float = 1.0
+    never: bool = False
     plain: float = 0.0
     total: float = 0.0
     value: float = 1.0
@@ -143,6 +148,8 @@ class _Area:
         others = self.outer.total - self.total + (PLAIN_SHARE - 1) * self.outer.plain
         if self.total <= others or not self.total:
             self.value = (self.total - others) / (self.total + others) if others else -1.0
+        if self.never:
+            self.value = min(self.value, -NAMED_SHARE)
         self.value = min(self.value, self.outer.value)
 
 
@@ -152,9 +159,10 @@ def main_text(page: str, weights: dict[str, float]) -> str:
     Words score positive and tags negative. Words outside the page's ``article`` or ``main``
     element, if it has one, score negative too, and so do those under a label of other matter,
     like a form inside the article: the more, the less of the text around it the labelled element
-    holds. One that holds nearly all of it is a wrapper, and its label doesn't count. One scan
-    finds the contiguous stretch with the highest sum; its blocks are the text, without those
-    under labels that count.
+    holds. One that holds nearly all of it is a wrapper, and its label doesn't count, unless its
+    labels name nothing but other matter, as those of a menu do. Boxes with the same labels side
+    by side are weighed together. One scan finds the contiguous stretch with the highest sum; its
+    blocks are the text, without those under labels that count.
     """
 
     def is_other(label: str) -> bool:
@@ -162,14 +170,19 @@ def main_text(page: str, weights: dict[str, float]) -> str:
 
     tokens = [(name, text, len(text.split()), element) for name, text, element in _tokens(page)]
     areas = [_Area()]
+    alike: dict[tuple[_Area, tuple[str, ...]], _Area] = {}
     places: dict[_Element | None, tuple[_Area, bool]] = {None: (areas[0], False)}
     for _, _, _, element in tokens:
         if element not in places:
             area, content = places.get(element.parent, places[None])
             if any(map(is_other, element.own)):
                 named = element.name in BOILERPLATE and element.name != "form"
-                area = _Area(area, NAMED_SHARE if named else area.share)
-                areas.append(area)
+                if (area, element.own) not in alike:
+                    known = [x in BOILERPLATE - WRAPPERS and is_other(x) for x in element.own]
+                    never = all(known) or (named and known[0])
+                    alike[area, element.own] = _Area(area, NAMED_SHARE if named else area.share, never)
+                    areas.append(alike[area, element.own])
+                area = alike[area, element.own]
             elif not CONTENT.isdisjoint(element.own):
                 content = True
             places[element] = area, content
@@ -214,8 +227,8 @@ def extract_main_text(pages: DataFrame, weights: dict[str, float]) -> DataFrame:
     """``pages`` with ``text``, the main text of each row's whole ``html``.
 
     Menus, headers, footers, sidebars, notices, adverts, forms, comments, scripts and styles are
-    left out, unless they hold nearly all of a page's text; character references are decoded. Null and empty pages, and pages without words,
-    have an empty text. An input column named ``text`` is replaced.
+    left out; character references are decoded. Null and empty pages, and pages with nothing but a
+    menu, footer, sidebar or comments, have an empty text. An input column named ``text`` is replaced.
     """
 
     def extract(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:

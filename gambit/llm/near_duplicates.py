@@ -27,6 +27,8 @@ ESTIMATE_SLACK = 0.25
 BLOCK = 400
 #: Members of a large cluster that all of its blocks see.
 HUBS = 12
+#: A cluster with more blocks' worth of documents than this outside its main component is compared band by band.
+LOOSE = 12
 
 _SEEDS = np.random.default_rng(1021).integers(1, 2**63, (2, PERMUTATIONS), dtype=np.uint64)
 _FLIP, _ODD = _SEEDS[0][:, None], _SEEDS[1][:, None] | np.uint64(1)
@@ -121,7 +123,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity_percent: int = 8
     * A cluster beyond ``BLOCK`` classes is compared block by block, with a few members that
       all blocks see. What that leaves outside the cluster's main component is then compared
       with all its other blocks, so no link between two components is lost and no task holds
-      more than two blocks.
+      more than two blocks. Where most of a cluster is outside, as in a long chain of texts that
+      share little, only documents with a common band are compared: the copies of a document
+      then grow with its bands, not with the cluster.
 
     Null and empty texts, and texts of white space, have no shingles: each is kept and is its
     own component. Rows that repeat a doc_id are separate documents with equal component ids
@@ -182,22 +186,17 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity_percent: int = 8
     placed = (
         members.where("blocks > 1")
         .join(found, "node", "left")
-        .select("cluster", "node", "blocks", "shingles", "planes", F.coalesce("component", "node").alias("root"))
+        .select("cluster", "node", "shingles", "planes", F.coalesce("component", "node").alias("root"))
     )
-    main = placed.groupBy("cluster", "root").count().groupBy("cluster").agg(F.max_by("root", "count").alias("main"))
-    outside = placed.join(main, "cluster").where("root <> main").drop("main").checkpoint()
-    if not outside.isEmpty():
-        counts = outside.groupBy("cluster").agg(F.ceil(F.count("*") / BLOCK).alias("groups"))
-        asking = outside.join(counts, "cluster").select(
-            "cluster", "node", "root", "shingles", "planes", F.lit(True).alias("asks"),
-            F.pmod(F.xxhash64("node"), "groups").alias("group"),
-            F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"),
-        )
-        asked = placed.join(counts, "cluster").select(
-            "cluster", "node", "root", "shingles", "planes", F.lit(False).alias("asks"),
-            F.explode(F.sequence(F.lit(0), F.col("groups") - 1)).alias("group"), own_block.alias("block"),
-        )
-        more = _compare(asking.union(asked), ["cluster", "group", "block"], similarity_percent)
+    split = _outsiders(placed.select(F.col("cluster").alias("place"), "node", "root")).checkpoint()
+    if not split.isEmpty():
+        places = split.where(F.col("groups") <= LOOSE)
+        loose = split.where(F.col("groups") > LOOSE).select("node", "root")
+        if not loose.isEmpty():
+            bands = loose.join(banded.join(shared, "band"), "node")
+            places = places.union(_outsiders(bands.select(F.col("band").cast("string").cast("binary").alias("place"), "node", "root")))
+        meetings = _meetings(places.join(placed.select("node", "shingles", "planes"), "node"))
+        more = _compare(meetings, ["place", "group", "block"], similarity_percent)
         found = connected_components(links.union(more))
 
     placed = classes.join(found, "node", "left").select("node", "least_id", F.coalesce("component", "node").alias("root"))
@@ -210,6 +209,35 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity_percent: int = 8
     ).withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.col("component_id").isNull()))
 
 
+def _outsiders(rows: DataFrame) -> DataFrame:
+    """``(place, node, root)`` of the places that hold several components, with what their comparison takes.
+
+    ``outside`` marks nodes that aren't in the place's largest component. ``blocks`` and ``groups`` are
+    the numbers of parts into which all nodes of the place, and those outside, are dealt.
+    """
+    roots = rows.groupBy("place", "root").count()
+    sizes = roots.groupBy("place").agg(
+        F.max_by("root", F.struct("count", "root")).alias("main"), F.sum("count").alias("all"), F.max("count").alias("most")
+    )
+    parts = sizes.where("all > most").select(
+        "place", "main", F.ceil(F.col("all") / BLOCK).alias("blocks"), F.ceil((F.col("all") - F.col("most")) / BLOCK).alias("groups")
+    )
+    return rows.join(parts, "place").select("place", "node", "root", (F.col("root") != F.col("main")).alias("outside"), "blocks", "groups")
+
+
+def _meetings(rows: DataFrame) -> DataFrame:
+    """Copies of the rows of ``_outsiders``, so that each node outside meets all others of its place in some task."""
+    columns = ["place", "node", "root", "shingles", "planes"]
+    group, block = F.pmod(F.xxhash64("node"), "groups"), F.pmod(F.xxhash64("node"), "blocks")
+    asking = rows.where("outside").select(
+        *columns, F.lit(True).alias("asks"), group.alias("group"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")
+    )
+    asked = rows.select(
+        *columns, F.lit(False).alias("asks"), F.explode(F.sequence(F.lit(0), F.col("groups") - 1)).alias("group"), block.alias("block")
+    )
+    return asking.union(asked)
+
+
 def _with_sets(members: DataFrame, rows: DataFrame, words: int) -> DataFrame:
     """Read the members' texts again and add their shingle sets and packed signatures."""
 

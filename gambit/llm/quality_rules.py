@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from gambit.session import checkpoint_root
 
 SYMBOLS = "#*$%&|<>"
+STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
 def text_statistics(docs: DataFrame) -> DataFrame:
@@ -62,8 +63,7 @@ def text_statistics(docs: DataFrame) -> DataFrame:
                     (a, s) -> struct(a.n + s + 3 - greatest(s, a.upto) AS n, s + 3 AS upto), a -> a.n), 0L)"""),
         )
     )
-    names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    return counted.select(*(c for c in docs.columns if c not in ["text", *names]), *names)
+    return counted.select(*(c for c in docs.columns if c not in ["text", *STATISTICS]), *STATISTICS)
 
 
 #: Least spread that each measure counts with, so that groups in which nearly all texts agree
@@ -138,19 +138,23 @@ def judge_quality(docs: DataFrame) -> DataFrame:
 
     Groups are only summed up, so a source with a third of all rows is no burden for a task.
     Small groups are judged together within their language. Null languages and sources form
-    groups of their own, and null and empty texts fail the base rules.
+    groups of their own, and null and empty texts fail the base rules. Input columns with the
+    names of results are replaced; all others come back unchanged.
     """
     checkpoint_root(docs.sparkSession)
-    stats = text_statistics(docs).withColumn("base_failed", F.expr("n_words < 50 OR 100 * n_repeat_words > 50 * n_words"))
-    stats = _measures(stats).withColumn("lang_group", F.coalesce("lang", F.lit(""))).checkpoint()
+    results = [*STATISTICS, "base_failed", "distance", "kept"]
+    others = [c for c in docs.columns if c not in ["text", *results]]
+    given = docs.select(
+        F.struct(*(F.col(f"`{c}`") for c in others)).alias("document"), "text",
+        F.coalesce("lang", F.lit("")).alias("lang_group"), F.coalesce("source", F.lit("")).alias("source_name"),
+    )
+    stats = text_statistics(given).withColumn("base_failed", F.expr("n_words < 50 OR 100 * n_repeat_words > 50 * n_words"))
+    stats = _measures(stats).checkpoint()
     fit = stats.where("NOT base_failed")
-    source = F.coalesce("source", F.lit(""))
-    large = (
-        fit.groupBy("lang_group", source.alias("large_source")).count().where(F.col("count") >= LEAST_GROUP).drop("count")
+    large = fit.groupBy("lang_group", "source_name").count().where(F.col("count") >= LEAST_GROUP)
+    rows = stats.join(large, ["lang_group", "source_name"], "left").withColumn(
+        "source_group", F.when(F.col("count").isNull(), "\0small").otherwise(F.col("source_name"))
     )
-    rows = stats.join(
-        large, (stats.lang_group == large.lang_group) & (source == large.large_source), "left"
-    ).select(stats["*"], F.coalesce("large_source", F.lit("\0small")).alias("source_group"))
     fit = rows.where("NOT base_failed").select("lang_group", "source_group", *_MEASURES)
 
     keys = ["lang_group", "source_group"]
@@ -172,6 +176,4 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     factor = {(i, j): F.col(f"l_{i}_{j}") for i, j in _PAIRS}
     distance = _distance([F.col(m) for m in _MEASURES], [F.col(f"m_{i}") for i in range(len(_MEASURES))], factor)
     judged = rows.join(estimates.join(scale, keys), keys, "left").withColumn("distance", distance / F.col("scale"))
-    return judged.withColumn("kept", ~F.col("base_failed") & (F.col("distance") <= CUTOFF)).select(
-        *(c for c in stats.columns if c not in [*_MEASURES, "lang_group"]), "distance", "kept"
-    )
+    return judged.withColumn("kept", ~F.col("base_failed") & (F.col("distance") <= CUTOFF)).select("document.*", *results)

@@ -25,6 +25,8 @@ CHUNK = 1 << 19
 GROUP_BYTES = 8 << 20
 #: Suffix blocks for each group of documents.
 BLOCKS_PER_GROUP = 8
+#: Stretches around one anchor that go to one block; beyond, each window is dealt by its own bytes.
+STRETCHES_PER_BLOCK = 1 << 15
 
 _BASE = 0xD6E8FEB86659FD93
 
@@ -103,7 +105,9 @@ def without_repeats(docs: DataFrame, min_bytes: int = 100) -> DataFrame:
     2. The remaining windows, cut where their anchor changes, are dealt into suffix blocks by
        a string that all of them contain, so equal windows meet. A group sends a stretch of
        text once, and marks its own later copies itself, so a passage that very many documents
-       share reaches a block at most once from each group.
+       share reaches a block at most once from each group. At the edge of such a passage the
+       windows share an anchor but differ in each document; those of an anchor with more than
+       ``STRETCHES_PER_BLOCK`` stretches are dealt one by one, by all of their bytes.
     3. Each block sorts its suffixes, with a difference cover for long ties, and reports the
        windows that occurred earlier; these return to their documents' groups.
 
@@ -125,7 +129,7 @@ def without_repeats(docs: DataFrame, min_bytes: int = 100) -> DataFrame:
         found = [r.anchor_hashes[np.append(True, r.anchor_at[1:] != r.anchor_at[:-1])] for r in _anchor_runs(group.bytes, group.ends, min_bytes)]
         values, counts = np.unique(np.concatenate([np.zeros(0, np.uint64), *found]), return_counts=True)
         number = table.column("group")[0].as_py()
-        return pa.table({"group": np.full(len(values), number), "anchor": values.view(np.int64), "again": counts > 1})
+        return pa.table({"group": np.full(len(values), number), "anchor": values.view(np.int64), "found": counts})
 
     def stretches(table: pa.Table, repeated: pa.Table) -> pa.Table:
         out = {name: [] for name in ("block", "group", "position", "document", "start", "windows", "stretch")}
@@ -133,26 +137,38 @@ def without_repeats(docs: DataFrame, min_bytes: int = 100) -> DataFrame:
             group, number = _Group(table), table.column("group")[0].as_py()
             positions = group.table.column("position").to_pylist()
             wanted = np.sort(repeated.column("anchor").to_numpy()).view(np.int64)
+            crowded = set(repeated.filter(repeated.column("crowded")).column("anchor").to_pylist())
             sent: set[bytes] = set()
+
+            def send(owner: int, start: int, length: int, anchor: int, alone: bool) -> None:
+                """Deal a stretch of windows to a block, or only its place if this group has sent the same before."""
+                stretch = group.joined[start : start + length + min_bytes - 1]
+                key = xxhash.xxh3_128_digest(stretch)
+                known = key in sent
+                sent.add(key)
+                if alone and length > 1 and not known:
+                    for at in range(start, start + length):
+                        send(owner, at, 1, anchor, alone)
+                    return
+                shared = stretch if alone else group.joined[anchor : anchor + ANCHOR]
+                out["block"].append((number * BLOCKS_PER_GROUP + length if known else xxhash.xxh3_64_intdigest(shared)) % blocks)
+                out["group"].append(number)
+                out["position"].append(positions[owner])
+                out["document"].append(owner)
+                out["start"].append(start - int(group.begins[owner]))
+                out["windows"].append(length)
+                out["stretch"].append(None if known else stretch)
+
             for runs in _anchor_runs(group.bytes, group.ends, min_bytes):
                 hashes = runs.anchor_hashes.view(np.int64)
                 found = np.searchsorted(wanted, hashes)
                 picked = np.flatnonzero(wanted[np.minimum(found, len(wanted) - 1)] == hashes)
                 owners = np.searchsorted(group.ends, runs.starts[picked], side="right")
-                for start, length, anchor, owner in zip(
-                    runs.starts[picked].tolist(), runs.lengths[picked].tolist(), runs.anchor_at[picked].tolist(), owners.tolist(), strict=True
+                for start, length, anchor, value, owner in zip(
+                    runs.starts[picked].tolist(), runs.lengths[picked].tolist(), runs.anchor_at[picked].tolist(),
+                    hashes[picked].tolist(), owners.tolist(), strict=True,
                 ):
-                    stretch = group.joined[start : start + length + min_bytes - 1]
-                    key = xxhash.xxh3_128_digest(stretch)
-                    block = xxhash.xxh3_64_intdigest(group.joined[anchor : anchor + ANCHOR]) % blocks
-                    out["block"].append(block if key not in sent else (number * BLOCKS_PER_GROUP + length) % blocks)
-                    out["group"].append(number)
-                    out["position"].append(positions[owner])
-                    out["document"].append(owner)
-                    out["start"].append(start - int(group.begins[owner]))
-                    out["windows"].append(length)
-                    out["stretch"].append(None if key in sent else stretch)
-                    sent.add(key)
+                    send(owner, start, length, anchor, value in crowded)
         return pa.table(out, schema=pa.schema([*((c, pa.int64()) for c in list(out)[:-1]), ("stretch", pa.binary())]))
 
     def earlier(table: pa.Table) -> pa.Table:
@@ -192,12 +208,11 @@ def without_repeats(docs: DataFrame, min_bytes: int = 100) -> DataFrame:
         return pa.table(columns, names=["document", "n_bytes", "n_removed", "n_spans", "kept"])
 
     grouped = rows.groupBy("group")
-    seen = grouped.applyInArrow(anchors, "group long, anchor long, again boolean")
-    everywhere = Window.partitionBy("anchor")
+    seen = grouped.applyInArrow(anchors, "group long, anchor long, found long")
     repeated = (
-        seen.withColumn("found", (F.count("*").over(everywhere) > 1) | F.max("again").over(everywhere))
-        .where("found")
-        .select("group", "anchor")
+        seen.withColumn("total", F.sum("found").over(Window.partitionBy("anchor")))
+        .where("total > 1")
+        .select("group", "anchor", (F.col("total") > STRETCHES_PER_BLOCK).alias("crowded"))
     )
     sent = grouped.cogroup(repeated.groupBy("group")).applyInArrow(
         stretches, "block long, group long, position long, document long, start long, windows long, stretch binary"

@@ -43,6 +43,15 @@ def test_equal_texts_keep_the_longest(spark):
     assert mark_exact_duplicates(_docs(spark, [])).count() == 0
 
 
+def test_dropping_copies_leaves_other_columns_as_they_are(spark):
+    names = ["_length", "_word", "_digest", "_best", "document", "a.b"]
+    rows = [(i, t, *(f"{n}{i}" for n in names)) for i, t in enumerate(["x", "x ", "y", None])]
+    docs = spark.createDataFrame(rows, ["doc_id", "text", *names])
+    kept = drop_exact_duplicates(docs)
+    assert kept.columns == docs.columns
+    assert sorted(map(tuple, kept.collect())) == rows[1:]
+
+
 def test_components_of_chains_and_stars(spark):
     edges = [(i, i + 1) for i in range(50)] + [(1000, k) for k in range(1001, 1100)] + [(7, 7), (2000, 2001), (2001, 2000)]
     found = dict(connected_components(spark.createDataFrame(edges, "u long, v long")).collect())
@@ -65,9 +74,10 @@ def _brute_components(rows, width):
     return sets, root
 
 
-@pytest.mark.parametrize("block", [400, 10])
-def test_near_duplicates_match_all_pairs(spark, words, monkeypatch, block):
+@pytest.mark.parametrize(("block", "loose"), [(400, 12), (10, 12), (10, 0)])
+def test_near_duplicates_match_all_pairs(spark, words, monkeypatch, block, loose):
     monkeypatch.setattr(near, "BLOCK", block)
+    monkeypatch.setattr(near, "LOOSE", loose)
     monkeypatch.setattr(near, "HUBS", 2)
     draw = random.Random(3)
     rows = [(0, None), (1, ""), (2, " \n"), (3, "one two"), (4, "One TWO"), (5, "one"), (6, " ".join(words))]
@@ -84,6 +94,29 @@ def test_near_duplicates_match_all_pairs(spark, words, monkeypatch, block):
     }
 
 
+def test_copies_of_a_long_chain_grow_with_its_length(spark, words, monkeypatch):
+    """Each text shares most words with the next, but too few to be linked."""
+    monkeypatch.setattr(near, "BLOCK", 10)
+    monkeypatch.setattr(near, "HUBS", 1)
+    monkeypatch.setattr(near, "LOOSE", 2)
+    compare, copies = near._compare, []
+
+    def counted(rows, keys, percent):
+        copies.append(rows.count())
+        return compare(rows, keys, percent)
+
+    monkeypatch.setattr(near, "_compare", counted)
+    totals = []
+    for length in (150, 300):
+        copies.clear()
+        rows = [(i, " ".join(words[10 * i : 10 * i + 75])) for i in range(length)]
+        found = near.near_duplicates(_docs(spark, rows), words=4).collect()
+        assert all(r.component_id == r.doc_id for r in found)
+        assert len(copies) == 2
+        totals.append(sum(copies))
+    assert totals[1] < 2.5 * totals[0]
+
+
 def test_suffixes_match_a_set_of_seen_strings():
     draw = random.Random(5)
     for letters in ("a", "ab", "abc"):
@@ -98,8 +131,10 @@ def test_suffixes_match_a_set_of_seen_strings():
         assert repeated_suffixes(text.encode(), np.array(starts), 100).tolist() == expected
 
 
-def test_repeated_passages_match_a_sequential_scan(spark, words, monkeypatch):
+@pytest.mark.parametrize("stretches", [1 << 15, 3])
+def test_repeated_passages_match_a_sequential_scan(spark, words, monkeypatch, stretches):
     monkeypatch.setattr(passages, "GROUP_BYTES", 4000)
+    monkeypatch.setattr(passages, "STRETCHES_PER_BLOCK", stretches)
     shared = " ".join(words[:60]) + " é日本"
     rows = [(9, None), (8, ""), (7, "short"), (6, "z" * 350), (5, shared)]
     rows += [(20 + i, " ".join(words[70 + 40 * i : 100 + 40 * i]) + shared[i:] + words[i]) for i in range(20)]
@@ -118,3 +153,20 @@ def test_repeated_passages_match_a_sequential_scan(spark, words, monkeypatch):
     assert sorted((r.document.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in found) == sorted(expected)
     assert found[0].document.kept == "k"
     assert passages.without_repeats(_docs(spark, [])).select(F.sum("n_bytes")).first()[0] is None
+
+
+def test_a_passage_in_very_many_documents_fills_no_block(spark, words, monkeypatch):
+    monkeypatch.setattr(passages, "GROUP_BYTES", 20_000)
+    monkeypatch.setattr(passages, "STRETCHES_PER_BLOCK", 50)
+    most = 60_000
+
+    def sort_small_block(text, suffixes, depth):
+        if len(text) > most:
+            raise ValueError(f"a block holds {len(text)} bytes")
+        return repeated_suffixes(text, suffixes, depth)
+
+    monkeypatch.setattr(passages, "repeated_suffixes", sort_small_block)
+    shared = " ".join(words[:40])
+    rows = [(i, f"{words[i]} {words[i + 1]} {shared} {words[i + 2]} {words[i + 3]} {words[i + 4]}") for i in range(1000)]
+    found = passages.without_repeats(_docs(spark, rows)).collect()
+    assert sum(r.n_removed >= len(shared) for r in found) == 999

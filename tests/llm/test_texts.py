@@ -113,6 +113,24 @@ def test_other_matter_stays_out_and_does_not_split_the_text():
     assert main_text(menu, {}) == "The text of the page is here."
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        '<nav id="top"><a>Home</a> <a>News</a></nav>', "<nav>Home News</nav><footer>All rights reserved</footer>",
+        '<ul class="menu"><li>Home<li>News</ul>', '<div id="comments"><p>I liked this a lot</p><p>So did I</p></div>',
+        "<header><h1>A site</h1></header><aside>Other posts</aside>",
+    ],
+)
+def test_pages_with_other_matter_only_have_no_text(page):
+    assert main_text(f"<html><body>{page}</body></html>", {}) == ""
+
+
+def test_equal_boxes_are_weighed_together():
+    posts = [f"Post {k} has these words and some more." for k in range(4)]
+    page = "<nav>Home</nav>" + "".join(f'<div class="share-post"><p>{p}</p></div>' for p in posts) + "<footer>End</footer>"
+    assert main_text(page, {}) == "\n".join(posts)
+
+
 def test_learned_weights_win_a_known_label_back():
     page = '<p>A first part of six words.</p><div class="related">And a second one.</div>'
     assert main_text(page, {}) == "A first part of six words."
@@ -216,3 +234,18 @@ def test_lists_hold_as_of_the_fetch(spark):
     captures = spark.createDataFrame([(i, u, day(d), "old") for i, (u, d, _) in enumerate(asked)], "id int, url string, fetched_at string, lists string")
     found = filter_urls(captures.withColumn("fetched_at", F.to_timestamp("fetched_at")), entries).orderBy("id").collect()
     assert [r.lists for r in found] == [expected for _, _, expected in asked]
+
+
+def test_quality_leaves_other_columns_as_they_are(spark):
+    names = ["scale", "source_group", "large_source", "source_name", "symbols", "lang_group", "count", "a.b", "_text"]
+    texts = spark.range(130).selectExpr("id AS doc_id", "repeat(concat('word', id, ' and so on '), 1) AS one", "'en' AS lang", "'web' AS source")
+    texts = texts.withColumn("text", F.expr("array_join(transform(sequence(1, 60), i -> concat('w', i * (doc_id + 7))), ' ')")).drop("one")
+    for name in [*names, "kept", "distance"]:
+        texts = texts.withColumn(name, F.concat(F.lit(name), F.col("doc_id")))
+    judged = judge_quality(texts)
+    assert sorted(judged.columns) == sorted({*texts.columns, "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"} - {"text"})
+    rows = judged.collect()
+    assert len(rows) == 130
+    assert all(r[name] == f"{name}{r.doc_id}" for r in rows for name in names)
+    assert {type(r.kept) for r in rows} == {bool}
+    assert judge_quality(texts.limit(0)).count() == 0
