@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 import xxhash
 
 #: Text bytes handled at once inside a task; bounds the memory of the arrays built from them.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 2 << 20
 
 
 def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text", limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:

@@ -7,6 +7,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -79,9 +80,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: Settings = Settin
             yield batch.set_column(2, "features", pa.array(sets, pa.binary()))
 
     def fit(table: pa.Table) -> pa.Table:
-        table = table.sort_by([("order", "ascending"), ("toxic", "ascending"), ("features", "ascending")])
-        examples = [np.frombuffer(f, np.int32) for f in table.column("features").to_pylist()]
-        weights = fit_logistic(examples, table.column("toxic").to_numpy(), settings)
+        order = pc.sort_indices(table, [("order", "ascending"), ("toxic", "ascending"), ("features", "ascending")]).to_numpy()
+        sets = table.column("features")
+        examples = [np.frombuffer(sets[int(k)].as_buffer(), np.int32) for k in order]  # views, no copies
+        weights = fit_logistic(examples, table.column("toxic").to_numpy()[order], settings)
         used = np.flatnonzero(weights)
         return pa.table({"feature": used, "weight": weights[used]})
 
