@@ -86,7 +86,7 @@ def mark_exact_duplicates(docs: DataFrame) -> DataFrame:
     told = maybe.join(_best(maybe), "_digest").select(
         "doc_id", F.col("_best.id").alias("keep_id"), F.col("_size").alias("group_size"), _is_best().alias("kept"),
         F.col("_digest").alias("text_sha256"),
-    )
+    )
     return told.union(
         alone.select("doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long"), F.lit(True), "_digest")
     )

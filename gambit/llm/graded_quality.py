@@ -100,7 +100,7 @@ def fit_grades(
 
     found = rows.mapInArrow(extract, "order long, grade int, features binary").groupBy().applyInArrow(
         fit, "at long, value double"
-    ).toArrow()
+    ).toArrow()
     at, value = found.column("at").to_numpy(), found.column("value").to_numpy()
     weights, thresholds = np.zeros(buckets + 1, np.float32), np.zeros(n_grades - 1)
     weights[at[at >= 0]] = value[at >= 0]
@@ -129,4 +129,4 @@ def grade_documents(docs: DataFrame, model: GradeModel, select_grade: int = 1) -
     return docs.withColumn("_tails", tails).withColumns({
         "expected_grade": F.aggregate("_tails", F.lit(0.0), lambda total, p: total + p),
         "tail_probability": F.element_at("_tails", select_grade),
-    }).drop("_tails")
+    }).drop("_tails")

@@ -37,7 +37,7 @@ BOILERPLATE = frozenset(
     "complementary contentinfo cookie cookies consent disqus login masthead navbar navigation newsletter notice "
     "notification pagination popup promo promoted related replies respond search share sharing sidebar signup social "
     "sponsor sponsored subscribe toolbar widget".split()
-)
+)
 #: Elements that hold the main text by their definition.
 CONTENT = frozenset(("article", "main"))
 #: Elements that say nothing about what they hold; only their classes, ids and roles do.

@@ -151,7 +151,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity_percent: int = 8
                     pa.array(keys, pa.binary()), pa.array(bands, pa.list_(pa.int64())), pa.array(planes, pa.binary()),
                 ],
                 ["doc_id", "text_hash", "n_shingles", "node", "bands", "planes"],
-            )
+            )
 
     signed = rows.mapInArrow(
         sign, "doc_id long, text_hash long, n_shingles long, node binary, bands array<long>, planes binary"
@@ -171,14 +171,14 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity_percent: int = 8
     sizes = clusters.groupBy("cluster").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"), F.count("*").alias("size"))
     members = clusters.join(sizes, "cluster").join(classes, "node").select(
         "cluster", "node", "blocks", "size", "source.text_hash", F.col("source.doc_id").alias("doc_id")
-    )
+    )
     members = _with_sets(members, rows, words).checkpoint()
 
     own_block = F.pmod(F.xxhash64("node"), "blocks")
     is_hub = F.pmod(F.xxhash64("node", F.lit(1)), "size") < HUBS
     blocked = members.withColumn("root", F.col("node")).withColumn("asks", F.lit(True)).withColumn(
         "block", F.explode(F.when(is_hub, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array(own_block)))
-    )
+    )
     links = _compare(blocked, ["cluster", "block"], similarity_percent).checkpoint()
     found = connected_components(links)
 
@@ -206,7 +206,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity_percent: int = 8
     return result.select(
         "doc_id", "text_hash", "n_shingles",
         F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"),
-    ).withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.col("component_id").isNull()))
+    ).withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.col("component_id").isNull()))
 
 
 def _outsiders(rows: DataFrame) -> DataFrame:
@@ -248,7 +248,7 @@ def _with_sets(members: DataFrame, rows: DataFrame, words: int) -> DataFrame:
                 [*(batch.column(c) for c in ("cluster", "node", "blocks", "size")),
                  pa.array([s.tobytes() for s in sets], pa.binary()), pa.array([signature(s)[1] for s in sets], pa.binary())],
                 ["cluster", "node", "blocks", "size", "shingles", "planes"],
-            )
+            )
 
     keys = members.withColumn("doc_id", F.coalesce("doc_id", F.lit(-1)))
     texts = rows.withColumn("doc_id", F.coalesce("doc_id", F.lit(-1)))
@@ -272,4 +272,4 @@ def _compare(rows: DataFrame, keys: list[str], percent: int) -> DataFrame:
 
     return rows.select(*keys, "node", "root", "shingles", "planes", "asks").groupBy(*keys).applyInArrow(
         compare, "u binary, v binary"
-    )
+    )

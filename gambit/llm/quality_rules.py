@@ -147,7 +147,7 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     given = docs.select(
         F.struct(*(F.col(f"`{c}`") for c in others)).alias("document"), "text",
         F.coalesce("lang", F.lit("")).alias("lang_group"), F.coalesce("source", F.lit("")).alias("source_name"),
-    )
+    )
     stats = text_statistics(given).withColumn("base_failed", F.expr("n_words < 50 OR 100 * n_repeat_words > 50 * n_words"))
     stats = _measures(stats).checkpoint()
     fit = stats.where("NOT base_failed")
@@ -172,7 +172,7 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     # The core is narrower than its group; its distances are stretched back by their own quantile.
     scale = _with_distance(fit, estimates).groupBy(*keys).agg(
         F.greatest(F.percentile_approx("distance", CORE_SHARE) / CORE_QUANTILE, F.lit(1.0)).alias("scale")
-    )
+    )
     factor = {(i, j): F.col(f"l_{i}_{j}") for i, j in _PAIRS}
     distance = _distance([F.col(m) for m in _MEASURES], [F.col(f"m_{i}") for i in range(len(_MEASURES))], factor)
     judged = rows.join(estimates.join(scale, keys), keys, "left").withColumn("distance", distance / F.col("scale"))

@@ -88,7 +88,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select(
         "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), F.col("toxicity").alias("score"),
         (F.col("toxicity") >= 0.5).cast("int").alias("predicted"),
-    )
+    )
 
 
 def byte_pair_tokens(spark: SparkSession, folder: str) -> DataFrame:
@@ -98,7 +98,7 @@ def byte_pair_tokens(spark: SparkSession, folder: str) -> DataFrame:
     return decoded.select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    )
 
 
 def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:

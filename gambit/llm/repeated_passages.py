@@ -122,7 +122,7 @@ def without_repeats(docs: DataFrame, min_bytes: int = 100) -> DataFrame:
     rows = docs.select(
         F.struct(*rest).alias("document"), F.col("doc_id").cast("long").alias("position"),
         F.xxhash64("text").alias("text_hash"), "text",
-    ).withColumn("group", F.pmod(F.xxhash64("position", "text_hash"), F.lit(groups)))
+    ).withColumn("group", F.pmod(F.xxhash64("position", "text_hash"), F.lit(groups)))
 
     def anchors(table: pa.Table) -> pa.Table:
         group = _Group(table)
@@ -167,7 +167,7 @@ def without_repeats(docs: DataFrame, min_bytes: int = 100) -> DataFrame:
                 for start, length, anchor, value, owner in zip(
                     runs.starts[picked].tolist(), runs.lengths[picked].tolist(), runs.anchor_at[picked].tolist(),
                     hashes[picked].tolist(), owners.tolist(), strict=True,
-                ):
+                ):
                     send(owner, start, length, anchor, value in crowded)
         return pa.table(out, schema=pa.schema([*((c, pa.int64()) for c in list(out)[:-1]), ("stretch", pa.binary())]))
 
@@ -188,7 +188,7 @@ def without_repeats(docs: DataFrame, min_bytes: int = 100) -> DataFrame:
         found = pa.table({
             "group": table.column("group").to_numpy()[rows], "document": table.column("document").to_numpy()[rows],
             "start": table.column("start").to_numpy()[rows] + offset[hit[new]], "windows": np.diff(np.append(new, len(hit))),
-        })
+        })
         return pa.concat_tables([found, known.select(["group", "document", "start", "windows"])])
 
     def cut(table: pa.Table, repeats: pa.Table) -> pa.Table:
@@ -204,7 +204,7 @@ def without_repeats(docs: DataFrame, min_bytes: int = 100) -> DataFrame:
             n_removed.append(int(np.count_nonzero(here)))
             n_spans.append(int(np.count_nonzero(here[1:] & ~here[:-1]) + here[0]) if n_removed[-1] else 0)
             kept.append(group.bytes[begin:end][~here].tobytes() if n_removed[-1] else text)
-        columns = [group.table.column("document"), pa.array(group.ends - group.begins), pa.array(n_removed, pa.int64()), pa.array(n_spans, pa.int64()), pa.array(kept, pa.binary())]
+        columns = [group.table.column("document"), pa.array(group.ends - group.begins), pa.array(n_removed, pa.int64()), pa.array(n_spans, pa.int64()), pa.array(kept, pa.binary())]
         return pa.table(columns, names=["document", "n_bytes", "n_removed", "n_spans", "kept"])
 
     grouped = rows.groupBy("group")

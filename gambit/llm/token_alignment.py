@@ -81,7 +81,7 @@ def _finished(whole: Fragment) -> dict:
     return {
         "n_a": whole.n_a, "n_b": whole.n_b, "n_groups": closed.n_groups, "groups": ";".join(closed.groups),
         "pairs": closed.pairs, "links": closed.links,
-    }
+    }
 
 
 def align_documents(docs: DataFrame, byte_file: str, piece_file: str, range_chars: int = RANGE_CHARS) -> DataFrame:
@@ -144,7 +144,7 @@ def align_documents(docs: DataFrame, byte_file: str, piece_file: str, range_char
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema([("row", pa.int64()), ("doc_id", pa.int64()), *((c, pa.int64()) for c in ("n_a", "n_b", "n_groups")),
-                            ("groups", pa.string()), ("pairs", pa.list_(pa.int64())), ("links", pa.list_(pa.int64()))])
+                            ("groups", pa.string()), ("pairs", pa.list_(pa.int64())), ("links", pa.list_(pa.int64()))])
         for batch in batches:
             for r in batch.to_pylist():
                 yield pa.RecordBatch.from_pylist([{"row": r["row"], "doc_id": r["doc_id"]} | _finished(pickle.loads(r["fragment"]))], schema)

@@ -52,7 +52,7 @@ def filter_urls(captures: DataFrame, entries: DataFrame) -> DataFrame:
             concat(
                 transform(sequence(1, size(_labels)), i -> array_join(slice(_labels, i, size(_labels)), '.')),
                 transform(filter(sequence(1, size(_parts)), i -> i > 1), i -> array_join(slice(_parts, 1, i), '/')))""")).alias("target"),
-    )
+    )
     found = (
         keys.join(list_intervals(entries), "target")
         .where("valid_from <= fetched_at AND (valid_to IS NULL OR fetched_at < valid_to)")

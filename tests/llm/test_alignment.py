@@ -64,7 +64,7 @@ def _expected(vocabularies, texts):
         yield (
             sum(len(g[0]) for g in groups), sum(len(g[1]) for g in groups), len(groups), sum(found.values()),
             sum(n for (a, b), n in found.items() if counts[a, b] == best[a]), sum(n * counts[p] for p, n in found.items()), text,
-        )
+        )
 
 
 def test_stretches_have_the_tokens_of_whole_texts(vocabularies):

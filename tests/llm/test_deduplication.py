@@ -35,7 +35,7 @@ def test_equal_texts_keep_the_longest(spark):
     assert {i: (r.keep_id, r.group_size, r.kept) for i, r in found.items()} == {
         1: (1, 4, True), 2: (1, 4, False), 3: (1, 4, False), 4: (1, 4, False), 5: (6, 2, False), 6: (6, 2, True),
         7: (7, 2, True), None: (7, 2, False), 8: (8, 1, True),
-    }
+    }
     assert found[2].text_sha256 == hashlib.sha256(b"ab").hexdigest()
     kept = drop_exact_duplicates(_docs(spark, [*rows, (1, "a\tb ")]))
     assert kept.columns == ["doc_id", "text", "group", "kept"]

@@ -22,7 +22,7 @@ from gambit.llm.url_lists import filter_urls
 ODD_TEXTS = [
     None, "", "  ", " a  b   c \n\n d", "it's\t\n", "é̸ H̱ 日本 İ", "<|endoftext|> x", "aaaaaaaaaaaaa", "x\x1cy 1.5, 22.", "a , b.c., D.",
     "word " * 9000, "   lead", "tail   ",
-]
+]
 
 
 def _texts(spark, texts):
@@ -94,7 +94,7 @@ def test_main_text_without_what_surrounds_it(tags):
         ('<div class="with-sidebar">', "</div>"), ('<div class="has-ads"><div id="no-comments">', "</div></div>"),
         ('<div class="with-sidebar"><article>', '</article><div class="sidebar">Other posts</div></div>'),
     ],
-)
+)
 def test_labels_of_wrappers_do_not_cost_the_text(tags):
     assert main_text(PAGE.format(open=tags[0], close=tags[1]), {}) == EXPECTED
 
@@ -120,7 +120,7 @@ def test_other_matter_stays_out_and_does_not_split_the_text():
         '<ul class="menu"><li>Home<li>News</ul>', '<div id="comments"><p>I liked this a lot</p><p>So did I</p></div>',
         "<header><h1>A site</h1></header><aside>Other posts</aside>",
     ],
-)
+)
 def test_pages_with_other_matter_only_have_no_text(page):
     assert main_text(f"<html><body>{page}</body></html>", {}) == ""
 
@@ -151,7 +151,7 @@ def test_text_statistics_by_hand(spark):
     rows = text_statistics(_texts(spark, texts)).orderBy("doc_id").collect()
     assert [tuple(r)[1:] for r in rows] == [
         (0, 0, 0, 0, 0), (0, 0, 0, 0, 0), (3, 3, 0, 0, 0), (7, 7, 0, 0, 6), (5, 7, 2, 1, 0), (4, 4, 0, 0, 4),
-    ]
+    ]
 
 
 def test_outliers_go_and_ordinary_texts_stay(spark):
@@ -210,7 +210,7 @@ def test_grades_rise_with_the_rating(spark):
     docs = _labelled(spark, random.Random(8)).select(
         "doc_id", F.when(F.col("doc_id") % 3 == 0, F.regexp_replace("text", " ", "### ")).otherwise(F.col("text")).alias("text"),
         F.when(F.col("doc_id") % 3 == 0, 0).otherwise(2 - F.col("toxic")).alias("grade"),
-    )
+    )
     model = fit_grades(docs, docs.where("doc_id < 480"), n_grades=3)
     assert model.thresholds[0] <= model.thresholds[1]
     graded = grade_documents(docs.where("doc_id >= 480"), model)
@@ -225,12 +225,12 @@ def test_lists_hold_as_of_the_fetch(spark):
         [("bad", "Spam.example", True, day(5)), ("bad", "spam.example", False, day(10)), ("bad", "spam.example", True, day(20)),
          ("paths", "http://ok.example/shop/", True, day(1)), ("bad", None, True, day(1)), ("bad", "gone.example", False, day(1))],
         "list_name string, target string, listed boolean, changed_at string",
-    ).withColumn("changed_at", F.to_timestamp("changed_at"))
+    ).withColumn("changed_at", F.to_timestamp("changed_at"))
     asked = [
         ("http://a.spam.example/x?q#f", 4, []), ("http://a.spam.example/x?q#f", 5, ["bad"]), ("https://user@SPAM.example:80", 10, []),
         ("//spam.example/", 25, ["bad"]), ("http://notspam.example/", 25, []), ("http://ok.example/shop/1", 2, ["paths"]),
         ("http://ok.example/shopping", 2, []), (None, 2, []), ("", 2, []), ("http://gone.example", 3, []),
-    ]
+    ]
     captures = spark.createDataFrame([(i, u, day(d), "old") for i, (u, d, _) in enumerate(asked)], "id int, url string, fetched_at string, lists string")
     found = filter_urls(captures.withColumn("fetched_at", F.to_timestamp("fetched_at")), entries).orderBy("id").collect()
     assert [r.lists for r in found] == [expected for _, _, expected in asked]
