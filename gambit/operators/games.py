@@ -41,7 +41,7 @@ def player_rating_history(envelope: DataFrame) -> DataFrame:
     sides = F.array(*(
         F.struct(F.lit(side).alias("color"), F.col(f"{side}_name").alias("player"), F.col(f"{side}_rating").alias("rating"))
         for side in ("white", "black")
-    ))
+    ))
     rated = messages.where((F.col("kind") == M.HEADER) & F.col("id").isNotNull()).select(
         F.col("id").alias("game_id"), "feed_id", "seq", "ts", F.inline(sides)
     )
@@ -76,7 +76,7 @@ def featured_capture_gaps(snapshots: DataFrame, raw: DataFrame) -> DataFrame:
     return featured.join(captured, "game_id", "left").where("complete IS NULL OR NOT complete").select(
         "game_id", F.when(F.col("complete").isNull(), "missing").otherwise("partial").alias("gap"),
         "n_snapshots", "first_featured", "last_featured",
-    )
+    )
 
 
 def _export_fields(exports: DataFrame, *keep: str) -> DataFrame:
@@ -101,7 +101,7 @@ def check_against_exports(exports: DataFrame, raw: DataFrame) -> DataFrame:
     return records.join(captured, "game_id", "left").select(
         "export_id", "game_id", F.size(_tokens(F.col("moves"))).cast("long").alias("exported_moves"), "captured_moves",
         same("status", "last_status").alias("same_status"), same("winner", "last_winner").alias("same_winner"),
-    )
+    )
 
 
 def _tokens(text: Column) -> Column:

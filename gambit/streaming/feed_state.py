@@ -80,4 +80,4 @@ def next_moves(state: DataFrame) -> DataFrame:
         "feed_id", "header.game_id", F.when(white, "white").otherwise("black").alias("color"),
         F.when(white, F.col("header.white_name")).otherwise(F.col("header.black_name")).alias("player"),
         F.when(white, F.col("header.white_rating")).otherwise(F.col("header.black_rating")).alias("rating"),
-    )
+    )

@@ -31,7 +31,7 @@ def feed_folder(spark, tmp_path_factory):
     lines = [
         _move("a2a3", 5, 5), _header("g1"), _move("e2e4", 100, 90), _move("e7e5", 100, 80), _move(None, 95), _header("g1", "mate", "white"),
         _header("g2"), _move("d2d4", 50, 60), "{cut",
-    ]
+    ]
     folder = str(tmp_path_factory.mktemp("by_hand"))
     rows = spark.createDataFrame([(1, i + 1, None, v) for i, v in enumerate(lines)], ENVELOPE)
     rows.unionByName(rows.where("seq = 3")).write.parquet(f"{folder}/feed_messages.parquet")
@@ -68,7 +68,7 @@ def history(spark):
         ("g", None, None, None, "60", "60"), ("g", "ann", "m1", "white", "59", "60"), ("g", "Bob", "m2", "black", "x", "55"),
         ("h", "cyd", "m1", "w", "10", "10"), (None, "dan", "m1", "white", "1", "1"), ("g", "ann", "m3", "white", "50", "40"),
         ("i", None, "m1", "white", None, "5"),
-    ]
+    ]
     full = [(n + 1, None, g, p, None, m, c, w, b, None, None) for n, (g, p, m, c, w, b) in enumerate(rows)]
     return spark.createDataFrame(full, HISTORY)
 
@@ -81,7 +81,7 @@ def test_seats_order_and_clocks(history):
     assert [r[0] for r in _rows(R.seating_rows(history).select("row_no"))] == [2, 3, 4, 6]
     assert _rows(R.row_order(history)) == [
         (1, "g", 0), (2, "g", 1), (3, "g", 2), (4, "h", 0), (5, None, None), (6, "g", 3), (7, "i", 0),
-    ]
+    ]
     timeline = [("g", 0, 60.0, 60.0), ("g", 1, 59.0, 60.0), ("g", 3, 50.0, 40.0), ("h", 0, 10.0, 10.0)]
     assert [tuple(r) for r in R.game_clock_timeline(history).collect()] == timeline
     assert _rows(R.game_durations(history)) == sorted([("g", 30.0, "00:30"), ("h", 0.0, "00:00"), ("i", None, None), (None, None, None)], key=repr)

@@ -134,11 +134,11 @@ def test_exports_beside_captures(spark):
     exports = _exports(
         spark, {"id": "a", "moves": " e4  e5\tNf3", "status": {"id": 3, "name": "mate"}, "winner": "white"},
         {"id": "a", "moves": None, "status": "draw"}, {"id": "A", "moves": ""}, {"id": 5}, {"moves": "e4"},
-    )
+    )
     got = G.check_against_exports(exports, raw).orderBy("export_id").collect()
     assert [tuple(r) for r in got] == [
         (0, "a", 3, 2, True, True), (1, "a", None, 2, False, False), (2, "A", 0, None, None, None),
-    ]
+    ]
 
 
 def test_openings_count_each_record_once(spark):
