@@ -134,18 +134,21 @@ def repair_game_history(raw: DataFrame, chunk_span: int = FD.DEFAULT_CHUNK_SPAN)
         "feed_id", "seq", "last_move", "color", F.floor(F.col("seq") / chunk_span).alias("chunk"),
         F.when(F.col("color").isNull(), F.struct("game_id", _is_final(F.col("status")).alias("final"))).alias("header"),
     )
-    by_seq, by_chunk = Window.partitionBy("feed_id", "chunk").orderBy("seq"), Window.partitionBy("feed_id").orderBy("chunk")
+    # Later headers are the last ones met from the end: Spark grows such a frame row by row, while
+    # it reads one that reaches to the end of its partition anew for each row.
+    span, feed = Window.partitionBy("feed_id", "chunk"), Window.partitionBy("feed_id")
+    up_to_here, before_here = (Window.unboundedPreceding, Window.currentRow), (Window.unboundedPreceding, -1)
     at_header = F.when(F.col("header").isNotNull(), F.col("seq"))
     spans = rows.groupBy("feed_id", "chunk").agg(F.min_by("header", at_header).alias("first"), F.max_by("header", at_header).alias("last"))
     outside = spans.select(
         "feed_id", "chunk",
-        F.last("last", True).over(by_chunk.rowsBetween(Window.unboundedPreceding, -1)).alias("earlier"),
-        F.first("first", True).over(by_chunk.rowsBetween(1, Window.unboundedFollowing)).alias("later"),
+        F.last("last", True).over(feed.orderBy("chunk").rowsBetween(*before_here)).alias("earlier"),
+        F.last("first", True).over(feed.orderBy(F.desc("chunk")).rowsBetween(*before_here)).alias("later"),
     )
     near = rows.select(
         "*",
-        F.last("header", True).over(by_seq.rowsBetween(Window.unboundedPreceding, 0)).alias("_before"),
-        F.first("header", True).over(by_seq.rowsBetween(0, Window.unboundedFollowing)).alias("_after"),
+        F.last("header", True).over(span.orderBy("seq").rowsBetween(*up_to_here)).alias("_before"),
+        F.last("header", True).over(span.orderBy(F.desc("seq")).rowsBetween(*up_to_here)).alias("_after"),
     ).where("color IS NOT NULL")
     placed = near.join(outside, ["feed_id", "chunk"]).select(
         "feed_id", "seq", "last_move",

@@ -111,6 +111,14 @@ def test_repaired_history_matches_a_walk(raw, walked, span):
     assert {(r.feed_id, r.seq): (r.game_id, r.last_move) for r in G.repair_game_history(raw, span).collect()} == want
 
 
+def test_repairing_a_long_feed_takes_linear_time(raw, capsys):
+    G.repair_game_history(raw).explain()
+    plan = capsys.readouterr().out.lower()
+    # Spark computes a frame that reaches to the end of its partition anew for each row.
+    assert "unboundedpreceding" in plan
+    assert "unboundedfollowing" not in plan
+
+
 def _header(game, status, winner=None):
     return json.dumps({"id": game, "status": {"name": status}} | ({"winner": winner} if winner else {}))
 
