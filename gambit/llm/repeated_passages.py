@@ -43,14 +43,11 @@ class Runs(NamedTuple):
 def _anchor_runs(text: np.ndarray, ends: np.ndarray, window: int) -> Iterator[Runs]:
     """The runs of all windows inside documents that end at ``ends`` in the joined text."""
     last = len(text) - window + 1
-    crossing = np.zeros(max(last, 0) + 1, np.int32)
-    for end in ends[:-1]:  # windows that begin here would run into the next document
-        if (begin := max(0, end - window + 1)) < last:
-            crossing[begin] += 1
-            crossing[min(end, last)] -= 1
-    inside = np.cumsum(crossing)[:-1] == 0
     for begin in range(0, last, CHUNK):
         stop = min(begin + CHUNK, last)
+        inside = np.ones(stop - begin, bool)
+        for end in ends[np.searchsorted(ends, begin, side="right") : np.searchsorted(ends, stop + window - 1)]:
+            inside[max(0, end - window + 1 - begin) : end - begin] = False  # these would run into the next document
         hashes = text[begin : stop + window - 1].astype(np.uint64) + np.uint64(1)
         width, done, whole = 1, 0, None
         while width <= ANCHOR:  # a hash of ANCHOR bytes from hashes of 1, 2, 4 ... bytes
@@ -69,7 +66,7 @@ def _anchor_runs(text: np.ndarray, ends: np.ndarray, window: int) -> Iterator[Ru
             least = np.minimum(least[:-width], least[width:])
             width *= 2
         least = np.minimum(least[: stop - begin], least[span - width :][: stop - begin])
-        ok = np.flatnonzero(inside[begin:stop])
+        ok = np.flatnonzero(inside)
         if not len(ok):
             continue
         at = (least[ok] & place).astype(np.int64)
@@ -81,10 +78,10 @@ class _Group:
     """The documents of one group in a fixed order, joined."""
 
     def __init__(self, table: pa.Table):
-        table = table.append_column("empty", pc.fill_null(table.column("text"), ""))
         order = pc.sort_indices(table, [("position", "ascending"), ("text_hash", "ascending")], null_placement="at_start")
-        self.table = table.take(order)
-        self.texts = [t.encode() for t in self.table.column("empty").to_pylist()]
+        self.table = table.drop_columns("text").take(order)
+        texts = pc.fill_null(table.column("text"), "").cast(pa.binary()).to_pylist()
+        self.texts = [texts[k] for k in order.to_pylist()]
         self.ends = np.cumsum([len(t) for t in self.texts], dtype=np.int64)
         self.begins = self.ends - np.array([len(t) for t in self.texts], np.int64)
         self.joined = b"".join(self.texts)
@@ -132,7 +129,9 @@ def without_repeats(docs: DataFrame, min_bytes: int = 100) -> DataFrame:
         return pa.table({"group": np.full(len(values), number), "anchor": values.view(np.int64), "found": counts})
 
     def stretches(table: pa.Table, repeated: pa.Table) -> pa.Table:
-        out = {name: [] for name in ("block", "group", "position", "document", "start", "windows", "stretch")}
+        fields = [*((c, pa.int64()) for c in ("block", "group", "position", "document", "start", "windows")), ("stretch", pa.binary())]
+        schema = pa.schema(fields)
+        parts = [schema.empty_table()]
         if table.num_rows and repeated.num_rows:
             group, number = _Group(table), table.column("group")[0].as_py()
             positions = group.table.column("position").to_pylist()
@@ -160,6 +159,7 @@ def without_repeats(docs: DataFrame, min_bytes: int = 100) -> DataFrame:
                 out["stretch"].append(None if known else stretch)
 
             for runs in _anchor_runs(group.bytes, group.ends, min_bytes):
+                out = {name: [] for name in schema.names}
                 hashes = runs.anchor_hashes.view(np.int64)
                 found = np.searchsorted(wanted, hashes)
                 picked = np.flatnonzero(wanted[np.minimum(found, len(wanted) - 1)] == hashes)
@@ -169,7 +169,8 @@ def without_repeats(docs: DataFrame, min_bytes: int = 100) -> DataFrame:
                     hashes[picked].tolist(), owners.tolist(), strict=True,
                 ):
                     send(owner, start, length, anchor, value in crowded)
-        return pa.table(out, schema=pa.schema([*((c, pa.int64()) for c in list(out)[:-1]), ("stretch", pa.binary())]))
+                parts.append(pa.table(out, schema=schema))  # far smaller than the lists
+        return pa.concat_tables(parts)
 
     def earlier(table: pa.Table) -> pa.Table:
         known = table.filter(pc.is_null(table.column("stretch")))
@@ -197,7 +198,7 @@ def without_repeats(docs: DataFrame, min_bytes: int = 100) -> DataFrame:
         begins = group.begins[repeats.column("document").to_numpy()] + repeats.column("start").to_numpy()
         np.add.at(change, begins, 1)
         np.add.at(change, begins + repeats.column("windows").to_numpy() + min_bytes - 1, -1)
-        removed = np.cumsum(change)[:-1] > 0
+        removed = np.cumsum(change, out=change)[:-1] > 0
         kept, n_removed, n_spans = [], [], []
         for text, begin, end in zip(group.texts, group.begins, group.ends, strict=True):
             here = removed[begin:end]

@@ -5,7 +5,9 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import tracemalloc
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -170,3 +172,14 @@ def test_a_passage_in_very_many_documents_fills_no_block(spark, words, monkeypat
     rows = [(i, f"{words[i]} {words[i + 1]} {shared} {words[i + 2]} {words[i + 3]} {words[i + 4]}") for i in range(1000)]
     found = passages.without_repeats(_docs(spark, rows)).collect()
     assert sum(r.n_removed >= len(shared) for r in found) == 999
+
+
+def test_finding_anchors_needs_no_arrays_as_long_as_the_text():
+    text = np.random.default_rng(5).integers(97, 123, 24 << 20, np.uint8)
+    ends = np.arange(1, 25) << 20
+    tracemalloc.start()
+    windows = sum(int(runs.lengths.sum()) for runs in passages._anchor_runs(text, ends, 100))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert windows == 24 * ((1 << 20) - 99)
+    assert peak < 4 * len(text)
