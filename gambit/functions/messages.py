@@ -25,7 +25,19 @@ def parse(value: Column) -> Column:
     The parser stops after the first value and ignores what follows. Inside an array, text
     after the value breaks the array or gives it a second element.
     """
-    values = F.try_parse_json(F.concat(F.lit("["), value, F.lit("]")))
+    return only_value(parse_listed(value))
+
+
+def parse_listed(value: Column) -> Column:
+    """JSON text parsed as the content of an array.
+
+    ``only_value`` reads this twice, so where many messages are parsed it is a column of its own.
+    """
+    return F.try_parse_json(F.concat(F.lit("["), value, F.lit("]")))
+
+
+def only_value(values: Column) -> Column:
+    """The value of an array that holds one, else NULL."""
     return F.when(field(values, "$[1]").isNull(), field(values, "$[0]"))
 
 

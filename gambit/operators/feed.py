@@ -53,7 +53,8 @@ def decode_messages(envelope: DataFrame, keep: list[str] | None = None) -> DataF
     keep = list(envelope.columns) if keep is None else keep
     M.allow_repeated_keys(envelope.sparkSession)
     with_value = keep + ([] if "value" in keep else ["value"])
-    parsed = envelope.select(*with_value, M.parse(F.col("value")).alias("_v"))
+    listed = envelope.select(*with_value, M.parse_listed(F.col("value")).alias("_listed"))
+    parsed = listed.select(*with_value, M.only_value(F.col("_listed")).alias("_v"))
     fields = parsed.select(*with_value, "_v", *[c.alias(n) for n, c in M.field_columns(F.col("_v")).items()])
     cols = M.typed_columns(F.col("value"), F.col("_v"))
     return fields.select(*keep, *[cols[c].alias(c) for c in _DECODED])

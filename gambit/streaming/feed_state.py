@@ -68,7 +68,9 @@ class FeedState:
         final = F.coalesce(F.col("header.status") != "started", F.lit(False))
         limit = F.when(final, F.lit(min(self.ended_after, self.cut_after))).otherwise(F.lit(self.cut_after))
         gone = F.coalesce(newest - F.col("newest_ts") > limit, F.lit(False))
-        append_batch(state.where(gone).withColumn("bucket", _bucket()), self.expired, batch_id, within=("bucket",))
+        # Dealt by bucket, so that each is one file, however many tasks read the state.
+        expired = state.where(gone).withColumn("bucket", _bucket()).repartition(EXPIRED_BUCKETS // 8, "bucket")
+        append_batch(expired, self.expired, batch_id, within=("bucket",))
         self.live.write(state.where(~gone), batch_id)
 
 

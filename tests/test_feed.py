@@ -131,6 +131,11 @@ def test_attribution_plan_shuffles_messages_once(spark, small):
     assert plan.count("Exchange hashpartitioning(feed_id") <= 3
 
 
+def test_decoding_parses_each_message_once(spark, small, capsys):
+    FD.decode_messages(spark.read.parquet(f"{small}/feed_messages.parquet")).explain()
+    assert capsys.readouterr().out.lower().count("parsejson(") == 1
+
+
 def test_enrich_job_splits_rows_and_quarantine(spark, odd, scratch):
     from gambit.plans import jobs as J
 

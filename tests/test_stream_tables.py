@@ -9,6 +9,7 @@ from datetime import datetime, timedelta
 import bruteforce as B
 from conftest import ENVELOPE
 from gambit import catalog
+from gambit.operators.feed import FEED_STATE_SCHEMA
 from gambit.streaming import catalog as streams
 from gambit.streaming import feed_stream as FS
 from gambit.streaming.feed_state import FeedState, next_moves
@@ -49,6 +50,16 @@ def test_expired_feeds_leave_the_state_and_come_back(spark, scratch, monkeypatch
     assert got == {(r["feed_id"], r["seq"]): (r["game_id"], r["player"]) for r in B.enrich(rows)}
 
 
+def test_each_bucket_of_expired_feeds_is_one_file(spark, scratch):
+    start = datetime(2026, 1, 1)
+    feeds = spark.createDataFrame([(k, 1, None, 1, start + timedelta(days=9 * (k == 0))) for k in range(2000)], FEED_STATE_SCHEMA)
+    state = FeedState(scratch)
+    state.store(feeds.repartition(4), 0)
+    expired = spark.read.parquet(state.expired)
+    assert expired.count() == 1999
+    assert len(expired.inputFiles()) == expired.select("bucket").distinct().count()
+
+
 def test_followed_captures_equal_the_batch_statistics(spark, odd, scratch):
     main(["follow", "--captures", f"{odd}/landed_captures.parque[t]", "--out", f"{scratch}/live", "--once"])
     moves = {r.game_id: r.total_moves for r in spark.read.parquet(f"{scratch}/live/game_stats").collect()}
