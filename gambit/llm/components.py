@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Edges that one task writes; small graphs thus don't leave many tiny shuffle files.
+#: Stored edges that one task reads; small graphs thus don't leave many tiny shuffle files.
 EDGES_PER_TASK = 500_000
 
 
@@ -43,7 +43,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
             break
         before = state
         tasks = 8 + state[0] // EDGES_PER_TASK
-        edges = _small_star(_large_star(edges.coalesce(tasks)).coalesce(tasks)).coalesce(tasks).checkpoint()
+        # Only stored edges are coalesced. Joins keep their sort buffers until their task ends, so a task that
+        # ran the joins of many shuffle partitions, one after the other, would hold the buffers of them all.
+        edges = _small_star(_large_star(edges.coalesce(tasks))).checkpoint()
     return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).union(
         edges.select("v", "v").distinct()
     )

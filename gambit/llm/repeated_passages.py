@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gambit.llm.suffix_sort import repeated_suffixes
-from gambit.llm.text_batches import mix
+from gambit.llm.text_batches import mix, release_memory
 
 #: Bytes of the anchor strings. Every window has one, the string with the least hash in it,
 #: so equal windows have equal anchors.
@@ -78,6 +78,7 @@ class _Group:
     """The documents of one group in a fixed order, joined."""
 
     def __init__(self, table: pa.Table):
+        release_memory()  # of the group before
         order = pc.sort_indices(table, [("position", "ascending"), ("text_hash", "ascending")], null_placement="at_start")
         self.table = table.drop_columns("text").take(order)
         texts = pc.fill_null(table.column("text"), "").cast(pa.binary()).to_pylist()
@@ -173,6 +174,7 @@ def without_repeats(docs: DataFrame, min_bytes: int = 100) -> DataFrame:
         return pa.concat_tables(parts)
 
     def earlier(table: pa.Table) -> pa.Table:
+        release_memory()  # of the block before
         known = table.filter(pc.is_null(table.column("stretch")))
         table = table.filter(pc.is_valid(table.column("stretch")))
         keys = [(c, "ascending") for c in ("position", "group", "document", "start")]

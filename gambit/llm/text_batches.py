@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -12,12 +13,26 @@ import xxhash
 #: Text bytes handled at once inside a task; bounds the memory of the arrays built from them.
 SLICE_BYTES = 2 << 20
 
+_trim = getattr(ctypes.pythonapi, "malloc_trim", None)
+
+
+def release_memory() -> None:
+    """Give freed memory back to the system.
+
+    Spark reuses its Python workers, and allocators keep what is freed. Without this, each
+    worker holds the most that any earlier task took, beside what the executor needs next.
+    """
+    pa.default_memory_pool().release_unused()
+    if _trim:  # only the GNU C library has it
+        _trim(0)
+
 
 def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text", limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches so that each holds at most ``limit`` bytes of text, or one row.
 
-    Nulls in ``column`` become empty texts.
+    Nulls in ``column`` become empty texts. Memory that the work on a slice has freed is released.
     """
+    handled = 0
     for batch in batches:
         if batch.num_rows == 0:
             continue
@@ -30,7 +45,12 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text", limit:
             before = ends[start - 1] if start else 0
             stop = max(start + 1, int(np.searchsorted(ends, before + limit, side="right")))
             yield batch.slice(start, stop - start)
+            handled += int(ends[stop - 1] - before)
+            if handled >= SLICE_BYTES // 2:
+                release_memory()
+                handled = 0
             start = stop
+    release_memory()
 
 
 def split_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:

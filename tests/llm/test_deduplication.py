@@ -60,6 +60,20 @@ def test_components_of_chains_and_stars(spark):
     assert found == {i: 0 for i in range(51)} | {i: 1000 for i in range(1000, 1100)} | {2000: 2000, 2001: 2000}
 
 
+def test_components_run_no_joins_in_coalesced_tasks(spark, monkeypatch):
+    edges = spark.createDataFrame([(i, i + 1) for i in range(20)], "u long, v long")
+    frame, plans = type(edges), []
+    coalesce = frame.coalesce
+
+    def noted(self, tasks):
+        plans.append(self._jdf.queryExecution().analyzed().toString())
+        return coalesce(self, tasks)
+
+    monkeypatch.setattr(frame, "coalesce", noted)
+    assert {r.component for r in connected_components(edges).collect()} == {0}
+    assert not [p for p in plans if "Join" in p or "Aggregate" in p]
+
+
 def _brute_components(rows, width):
     """Links between all pairs of shingle sets at a similarity of 0.8, followed to their ends."""
     sets, root = {}, {i: i for i, _ in rows}

@@ -7,6 +7,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -16,6 +17,7 @@ from gambit.llm.main_text import extract_main_text, fit_weights, main_text
 from gambit.llm.merge_replay import parse_ranks
 from gambit.llm.packing import pack_documents, pack_histogram
 from gambit.llm.quality_rules import judge_quality, text_statistics
+from gambit.llm.text_batches import SLICE_BYTES, text_slices
 from gambit.llm.toxicity import fit_toxicity, score_toxicity
 from gambit.llm.url_lists import filter_urls
 
@@ -44,6 +46,20 @@ def test_byte_pairs_equal_the_library_and_decode_to_the_text(spark):
         assert bytes(r.decoded) == text.encode()
 
 
+def test_memory_freed_between_slices_returns_to_the_system():
+    def resident():
+        with open("/proc/self/statm", encoding="ascii") as f:
+            return int(f.read().split()[1]) * os.sysconf("SC_PAGE_SIZE")
+
+    batch = pa.RecordBatch.from_arrays([pa.array(["x" * SLICE_BYTES] * 2)], ["text"])
+    before, held = resident(), []
+    for _ in text_slices(iter([batch])):
+        blocks = [np.ones(8000) for _ in range(2000)]  # 128 MB
+        held.append(blocks[-1])  # what lies below it stays with the allocator unless released
+        del blocks
+    assert resident() - before < 64 << 20
+
+
 def test_histogram_patterns_use_every_piece_once():
     counts = Counter(random.Random(2).choices(range(1, 101), k=5000))
     patterns = pack_histogram(counts, 100)
