@@ -12,7 +12,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from gambit.llm.text_batches import text_slices
-from gambit.llm.word_tokens import tokenize
+from gambit.llm.word_tokens import WordTokenizer
 
 #: Text bytes tokenized at once; more of them share more words.
 TOKENIZE_BYTES = 4 << 20
@@ -85,8 +85,8 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int, capacity:
     """
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
 
-    def cut(batch: pa.RecordBatch) -> pa.Table:
-        ids, offsets = tokenize(definition.value, batch.column("text"))
+    def cut(tokenizer: WordTokenizer, batch: pa.RecordBatch) -> pa.Table:
+        ids, offsets = tokenizer.tokenize(batch.column("text"))
         ids = np.insert(ids, offsets[1:], end_id).astype("<u4")
         sizes = np.diff(offsets) + 1
         pieces = -(-sizes // capacity)
@@ -105,10 +105,11 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int, capacity:
         return table.take(pa.array(np.lexsort((offset, sequence)))), first + used
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokenizer = WordTokenizer(definition.value)
         first = TaskContext.get().partitionId() << 32
         waiting, tokens = [], 0
         for batch in text_slices(batches, limit=TOKENIZE_BYTES):
-            waiting.append(cut(batch))
+            waiting.append(cut(tokenizer, batch))
             tokens += int(waiting[-1].column("length").to_numpy().sum())
             if tokens >= HISTOGRAM_TOKENS:
                 table, first = packed(waiting, first)

@@ -11,6 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from gambit.llm import word_tokens
 from gambit.llm.byte_pair_encoding import SPLIT_PATTERN, decode_documents, encode_documents
 from gambit.llm.graded_quality import fit_grades, grade_documents
 from gambit.llm.main_text import extract_main_text, fit_weights, main_text
@@ -91,6 +92,43 @@ def test_packed_pieces_hold_each_token_once(spark):
     assert pack_documents(_texts(spark, []), path, end_id=2).count() == 0
 
 
+def _word_tokenizer_and_library(**settings):
+    tokenizers = pytest.importorskip("tokenizers")
+    with open(_tokenizer_file("word_bpe_49k.json"), encoding="utf-8") as f:
+        definition = f.read()
+    library = tokenizers.Tokenizer.from_str(definition)
+    library.encode_special_tokens = True
+    return word_tokens.WordTokenizer(definition, **settings), library
+
+
+def _assert_same_ids(tokenizer, library, texts):
+    ids, offsets = tokenizer.tokenize(pa.array(texts))
+    found = [ids[a:b].tolist() for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
+    assert found == [e.ids for e in library.encode_batch(texts, add_special_tokens=False)]
+
+
+def test_letters_have_the_tokens_of_the_library_wherever_they_stand():
+    tokenizer, library = _word_tokenizer_and_library()
+    letters = [chr(c) for c in [*range(1, 0x3100), *range(0xF900, 0xFFFE)]]
+    _assert_same_ids(tokenizer, library, [text for c in letters for text in (f"{c}.", f"A{c}b, {c}{c}")])
+
+
+@pytest.mark.parametrize(("remembered_bytes", "times"), [(1 << 20, 1), (0, 2)])
+def test_words_of_earlier_texts_are_encoded_again_only_if_forgotten(monkeypatch, remembered_bytes, times):
+    encoded = Counter()
+    for name in ("_encode_plain", "_encode_words"):
+        def counting(definition, words, encode=getattr(word_tokens, name)):
+            encoded.update(words)
+            return encode(definition, words)
+
+        monkeypatch.setattr(word_tokens, name, counting)
+    tokenizer, library = _word_tokenizer_and_library(remembered_bytes=remembered_bytes)
+    _assert_same_ids(tokenizer, library, ["The horse, it's über 12.", "", "a horse."])
+    _assert_same_ids(tokenizer, library, ["It's the über horse", "new. 12."])
+    assert encoded["horse"] == encoded["über"] == encoded["it's"] == encoded["12."] == times
+    assert encoded["new"] == 1
+
+
 PAGE = """<html><head><title>T</title><script>var t="<p>no</p>";</script></head><body><header><a href="/">Home</a></header>
 <ul class="menu"><li><a>One</a></li></ul>{open}<h1>Big &amp; small</h1><p>Some <b>bo</b>ld
   words.<p>More &lt;words&gt; here.<form>Your mail</form><div class="ad">Buy this</div><p>End.</p>{close}
